@@ -91,3 +91,157 @@ SELECT transaction_date,
        CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed_count
 FROM txns GROUP BY transaction_date
 """
+
+TXN_BRONZE_COLUMNS = [
+    "transaction_id", "transaction_date", "product_id", "category", "region", "channel", "customer_id",
+    "merchant_id", "amount", "status", "updated_at", "_ingestion_timestamp", "_source_file", "_source_name",
+    "_ingestion_date", "_record_hash",
+]
+
+# Share of non-NULL values per bronze transaction column against the 99% target.
+NOT_NULL_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", CAST(count(*) AS BIGINT) AS element_count,
+       CAST(count(*) - count("{c}") AS BIGINT) AS null_count,
+       CAST(count("{c}") AS DOUBLE) / NULLIF(CAST(count(*) AS DOUBLE), 0) AS non_null_fraction,
+       coalesce(CAST(count("{c}") AS DOUBLE) / NULLIF(CAST(count(*) AS DOUBLE), 0) >= 0.99, false) AS success
+FROM txn_bronze"""
+    for c in TXN_BRONZE_COLUMNS
+)
+
+RANGE_CHECK_SQL = """
+WITH s AS (
+    SELECT count(*) AS element_count, count(amount) AS nonnull_count,
+           count(*) FILTER (WHERE amount < 0 OR amount > 1000000) AS unexpected_count
+    FROM txn_bronze
+)
+SELECT CAST(element_count AS BIGINT) AS element_count, CAST(nonnull_count AS BIGINT) AS nonnull_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count,
+       100.0::DOUBLE * unexpected_count::DOUBLE / NULLIF(nonnull_count::DOUBLE, 0) AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM s
+"""
+
+UNIQUENESS_CHECK_SQL = """
+WITH c AS (SELECT customer_id, count(*) AS n FROM customer_silver WHERE _is_current GROUP BY customer_id),
+s AS (
+    SELECT coalesce(sum(n), 0) AS element_count,
+           coalesce(sum(n) FILTER (WHERE customer_id IS NOT NULL), 0) AS nonnull_count,
+           coalesce(sum(n) FILTER (WHERE customer_id IS NOT NULL AND n > 1), 0) AS unexpected_count
+    FROM c
+)
+SELECT CAST(element_count AS BIGINT) AS element_count, CAST(nonnull_count AS BIGINT) AS nonnull_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count,
+       100.0::DOUBLE * unexpected_count::DOUBLE / NULLIF(nonnull_count::DOUBLE, 0) AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM s
+"""
+
+UNIQUE_RATIO_CHECK_SQL = """
+WITH s AS (SELECT count(transaction_id) AS nonnull_count, count(DISTINCT transaction_id) AS distinct_count FROM txn_bronze)
+SELECT CAST(nonnull_count AS BIGINT) AS nonnull_count, CAST(distinct_count AS BIGINT) AS distinct_count,
+       distinct_count::DOUBLE / NULLIF(nonnull_count::DOUBLE, 0) AS ratio,
+       coalesce(distinct_count::DOUBLE / NULLIF(nonnull_count::DOUBLE, 0) >= 0.99, false) AS success
+FROM s
+"""
+
+ROW_COUNT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, count(*) BETWEEN 1 AND 100000000 AS success FROM {t}"
+    for t in ["landing_events", "txn_bronze", "customer_bronze", "customer_silver", "fraud_features", "merchants"]
+)
+
+EMAIL_FORMAT_CHECK_SQL = r"""
+WITH s AS (
+    SELECT count(*) AS element_count, count(email) AS nonnull_count,
+           count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_full_match(email, '^[a-z0-9._%+-]+@[a-z0-9-]+(\.[a-z0-9-]+)*\.[a-z]{2,}$')) AS unexpected_count
+    FROM customer_bronze
+)
+SELECT CAST(element_count AS BIGINT) AS element_count, CAST(nonnull_count AS BIGINT) AS nonnull_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count,
+       100.0::DOUBLE * unexpected_count::DOUBLE / NULLIF(nonnull_count::DOUBLE, 0) AS unexpected_percent,
+       unexpected_count = 0 AS success
+FROM s
+"""
+
+ID_FORMAT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, 'transaction_id' AS "column", CAST(count(transaction_id) AS BIGINT) AS nonnull_count,
+       CAST(count(*) FILTER (WHERE transaction_id IS NOT NULL AND NOT regexp_full_match(transaction_id, '^TX[0-9A-F]{{16}}$')) AS BIGINT) AS unexpected_count,
+       count(*) FILTER (WHERE transaction_id IS NOT NULL AND NOT regexp_full_match(transaction_id, '^TX[0-9A-F]{{16}}$')) = 0 AS success
+FROM {t}"""
+    for t in ["txn_bronze", "fraud_features"]
+)
+
+COLUMN_EXISTS_CHECK_SQL = """
+WITH expected(check_no, "column") AS (
+    VALUES (1, 'transaction_id'), (2, 'transaction_date'), (3, 'amount'), (4, 'event_time'),
+           (5, '_ingestion_timestamp'), (6, '_record_hash')
+), have AS (SELECT column_name FROM (DESCRIBE SELECT * FROM txn_bronze))
+SELECT CAST(check_no AS INTEGER) AS check_no, "column",
+       "column" IN (SELECT column_name FROM have) AS success
+FROM expected
+"""
+
+SCHEMA_CONTRACT_CHECK_SQL = """
+WITH contract(name, expected_type) AS (
+    VALUES ('transaction_id', 'string'), ('transaction_date', 'timestamp_ntz'), ('amount', 'decimal(18,2)'),
+           ('customer_id', 'bigint'), ('status', 'string'), ('event_time', 'timestamp_ntz'),
+           ('_ingestion_timestamp', 'timestamp_ntz'), ('_record_hash', 'string')
+), have AS (
+    SELECT column_name,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                            WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DATE' THEN 'date' WHEN 'INTEGER' THEN 'int'
+                            ELSE lower(column_type) END AS actual_type
+    FROM (DESCRIBE SELECT * FROM txn_bronze)
+), failures AS (
+    SELECT 'transaction_id' AS name, 0 AS n
+    UNION ALL SELECT 'transaction_date', count(*) FILTER (WHERE transaction_date IS NOT NULL AND try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') IS NULL) FROM txn_bronze
+    UNION ALL SELECT 'amount', count(*) FILTER (WHERE amount IS NOT NULL AND TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) IS NULL) FROM txn_bronze
+    UNION ALL SELECT 'customer_id', 0 UNION ALL SELECT 'status', 0
+    UNION ALL SELECT '_ingestion_timestamp', 0 UNION ALL SELECT '_record_hash', 0
+)
+SELECT c.name AS "column", c.expected_type, h.actual_type, h.column_name IS NOT NULL AS present,
+       coalesce(h.actual_type = c.expected_type, false) AS type_ok,
+       CASE WHEN h.column_name IS NULL THEN NULL ELSE CAST(coalesce(f.n, 0) AS BIGINT) END AS cast_failures
+FROM contract c LEFT JOIN have h ON h.column_name = c.name LEFT JOIN failures f ON f.name = c.name
+"""
+
+FRESHNESS_SLA_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS ts_column, max({c}) AS newest,
+       (CAST(epoch_us(TIMESTAMP '2025-07-01 00:00:00') - epoch_us(max({c})) AS DOUBLE) / 1000000.0::DOUBLE) / 60.0::DOUBLE AS lag_minutes,
+       CAST(60 AS INTEGER) AS max_lag_minutes,
+       coalesce((CAST(epoch_us(TIMESTAMP '2025-07-01 00:00:00') - epoch_us(max({c})) AS DOUBLE) / 1000000.0::DOUBLE) / 60.0::DOUBLE <= 60.0::DOUBLE, false) AS is_fresh
+FROM {t}"""
+    for t, c in [
+        ("landing_events", "file_modified_at"),
+        ("txn_bronze", "_ingestion_timestamp"),
+        ("customer_bronze", "_ingestion_timestamp"),
+        ("customer_silver", "_valid_from"),
+    ]
+)
+
+
+def _profile_sql(table: str, cols: list[tuple[str, str]]) -> str:
+    """Wide profile with exact discrete percentiles: the first value whose running count reaches ceil(q * n)."""
+    ctes = []
+    selects = [f"'{table}' AS \"table\""]
+    for c, typ in cols:
+        ctes.append(
+            f"""{c}_cum AS (
+    SELECT {c} AS v, sum(count(*)) OVER (ORDER BY {c}) AS cum, sum(count(*)) OVER () AS n
+    FROM {table} WHERE {c} IS NOT NULL GROUP BY {c})"""
+        )
+        selects += [
+            f"CAST(count({c}) AS BIGINT) AS {c}_count",
+            f"CAST(count(*) - count({c}) AS BIGINT) AS {c}_nulls",
+            f"min({c}) AS {c}_min",
+            f"max({c}) AS {c}_max",
+            f"avg(CAST({c} AS DOUBLE)) AS {c}_mean",
+            f"stddev_samp(CAST({c} AS DOUBLE)) AS {c}_stddev",
+            f"CAST((SELECT min(v) FROM {c}_cum WHERE cum >= ceil(0.5 * n)) AS {typ}) AS {c}_p50",
+            f"CAST((SELECT min(v) FROM {c}_cum WHERE cum >= ceil(0.95 * n)) AS {typ}) AS {c}_p95",
+        ]
+    return "WITH " + ",\n".join(ctes) + "\nSELECT " + ",\n       ".join(selects) + f"\nFROM {table}"
+
+
+NUMERIC_PROFILE_SQL = _profile_sql(
+    "txn_bronze", [("product_id", "BIGINT"), ("customer_id", "BIGINT"), ("merchant_id", "BIGINT"), ("amount", "DOUBLE")]
+)
