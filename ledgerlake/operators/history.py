@@ -207,7 +207,7 @@ def apply_changes(
     updated_current = joined.withColumns(
         {
             "_valid_to": F.when(~in_batch, F.col("_valid_to"))
-            .when(F.col("_equal"), F.col("_t1_end"))
+            .when(F.col("_equal"), F.coalesce(F.col("_t1_end"), F.col("_valid_to")))
             .otherwise(F.col("_t1")),
             "_is_current": F.when(~in_batch, F.lit(True))
             .when(F.col("_equal"), F.col("_t1_end").isNull())

@@ -65,13 +65,31 @@ def target_files(size_in_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> i
 # -- compaction and clustering ----------------------------------------------------
 
 
-def compact_table(store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite ``name`` into about ``size / target_bytes`` files; report before and after."""
+def scan_bytes(df: DataFrame) -> int:
+    """Bytes of the data files a table scan reads, from file metadata only."""
+    row = (
+        df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
+        .groupBy("p")
+        .agg(F.first("s").alias("s"))
+        .agg(F.sum("s").alias("bytes"))
+        .first()
+    )
+    return int(row["bytes"] or 0) if row is not None else 0
+
+
+def compact_table(
+    store: TableStore, name: str, source_location: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rewrite a table into about ``size / target_bytes`` files as the next version of ``name``.
+
+    The source is the table's current version, or ``source_location``; it is
+    only read.  Returns one report row with rows, files and bytes before and after.
+    """
     spark = store.spark
-    before_loc = store.location(name)
+    before_loc = source_location or store.location(name)
     before = file_stats(spark, before_loc).first()
     n = target_files(before["size_in_bytes"], target_bytes)
-    after_loc = store.replace(name, store.read(name).repartition(n))
+    after_loc = store.replace(name, spark.read.parquet(before_loc).repartition(n))
     after = file_stats(spark, after_loc).first()
     return spark.createDataFrame(
         [(name, before["rows"], after["rows"], before["num_files"], after["num_files"], before["size_in_bytes"], after["size_in_bytes"])],
@@ -131,9 +149,7 @@ def zorder_rewrite(
     file, so every file covers one narrow, non-overlapping key range.
     """
     if files is None:
-        loc = store.location(name)
-        size = file_stats(store.spark, loc).first()["size_in_bytes"] if loc else 0
-        files = target_files(size, target_bytes)
+        files = target_files(scan_bytes(df), target_bytes)
     columns = df.columns
     keyed = zorder_key(df, cols)
     clustered = keyed.repartitionByRange(files, "z_key").sortWithinPartitions("z_key").select(*columns)

@@ -245,3 +245,329 @@ def _profile_sql(table: str, cols: list[tuple[str, str]]) -> str:
 NUMERIC_PROFILE_SQL = _profile_sql(
     "txn_bronze", [("product_id", "BIGINT"), ("customer_id", "BIGINT"), ("merchant_id", "BIGINT"), ("amount", "DOUBLE")]
 )
+
+
+def json_hash_sql(fields: list[tuple[str, str]]) -> str:
+    """DuckDB text of the content hash: SHA-256 of compact JSON, NULL fields left out.
+
+    ``fields`` are ``(column, kind)`` with kind ``int``, ``str``, ``dec``, ``ts`` or ``date``.
+    """
+    parts = []
+    for c, kind in fields:
+        if kind in ("int", "dec"):
+            text = f"CAST({c} AS VARCHAR)"
+        elif kind == "str":
+            text = f"to_json({c})"
+        elif kind == "ts":
+            text = f"'\"' || strftime({c}, '%Y-%m-%dT%H:%M:%S.%f') || '\"'"
+        else:
+            text = f"'\"' || strftime({c}, '%Y-%m-%d') || '\"'"
+        parts.append(f"CASE WHEN {c} IS NOT NULL THEN '\"{c}\":' || {text} END")
+    return "sha256('{' || concat_ws(',', " + ", ".join(parts) + ") || '}')"
+
+
+CUSTOMER_TRACKED_HASH = json_hash_sql([("full_name", "str"), ("email", "str"), ("region", "str"), ("segment", "str")])
+
+CUSTOMER_BATCH_CTE = """
+WITH cb AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY customer_id ORDER BY _ingestion_timestamp DESC NULLS LAST, _record_hash DESC NULLS LAST) AS rn
+        FROM customer_bronze WHERE customer_id IS NOT NULL AND _ingestion_timestamp IS NOT NULL)
+    WHERE rn = 1
+), batch AS (
+    SELECT customer_id, full_name, lower(trim(email, ' ')) AS email, region, segment,
+           CAST(try_strptime(signup_date, '%Y-%m-%d') AS DATE) AS signup_date,
+           try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at
+    FROM cb
+)
+"""
+
+CUSTOMER_SCD2_INITIAL_SQL = CUSTOMER_BATCH_CTE + f"""
+SELECT customer_id, full_name, email, region, segment, signup_date, updated_at,
+       TIMESTAMP '2025-07-01 00:00:00' AS _valid_from, CAST(NULL AS TIMESTAMP) AS _valid_to, true AS _is_current,
+       {CUSTOMER_TRACKED_HASH} AS _checksum
+FROM batch
+"""
+
+_CUSTOMER_EQ = " AND ".join(f"c.{c} IS NOT DISTINCT FROM b.{c}" for c in ["full_name", "email", "region", "segment"])
+
+SILVER_CUSTOMER_UPSERT_SQL = CUSTOMER_BATCH_CTE + f"""
+, j AS (
+    SELECT c.*, b.customer_id IS NOT NULL AS in_batch,
+           (b.customer_id IS NOT NULL AND {_CUSTOMER_EQ}) AS eq
+    FROM customer_silver c LEFT JOIN batch b ON c.customer_id = b.customer_id
+    WHERE c._is_current
+), matched AS (SELECT DISTINCT customer_id FROM j WHERE eq)
+SELECT * FROM customer_silver WHERE NOT _is_current
+UNION ALL
+SELECT customer_id, full_name, email, region, segment, signup_date, updated_at, _valid_from,
+       CASE WHEN NOT in_batch OR eq THEN _valid_to ELSE TIMESTAMP '2025-07-01 00:00:00' END AS _valid_to,
+       (NOT in_batch OR eq) AS _is_current, _checksum
+FROM j
+UNION ALL
+SELECT customer_id, full_name, email, region, segment, signup_date, updated_at,
+       TIMESTAMP '2025-07-01 00:00:00', CAST(NULL AS TIMESTAMP), true, {CUSTOMER_TRACKED_HASH}
+FROM batch WHERE customer_id NOT IN (SELECT customer_id FROM matched)
+"""
+
+CUSTOMER_MERGE_STATS_SQL = CUSTOMER_BATCH_CTE + f"""
+, cur AS (SELECT * FROM customer_silver WHERE _is_current),
+j AS (
+    SELECT coalesce(c.customer_id, b.customer_id) AS k, c.customer_id IS NOT NULL AS has_cur,
+           b.customer_id IS NOT NULL AS in_b,
+           (c.customer_id IS NOT NULL AND b.customer_id IS NOT NULL AND {_CUSTOMER_EQ}) AS eq
+    FROM cur c FULL OUTER JOIN batch b ON c.customer_id = b.customer_id
+), pk AS (
+    SELECT k, bool_or(has_cur) AS hc, bool_or(in_b) AS ib, bool_or(eq) AS ae,
+           count(*) FILTER (WHERE has_cur AND in_b AND NOT eq) AS d
+    FROM j GROUP BY k
+)
+SELECT CAST(count(*) FILTER (WHERE ib) AS BIGINT) AS batch_keys,
+       CAST(count(*) FILTER (WHERE ib AND NOT hc) AS BIGINT) AS inserted,
+       CAST(count(*) FILTER (WHERE ib AND hc AND NOT ae) AS BIGINT) AS updated,
+       CAST(count(*) FILTER (WHERE ib AND ae) AS BIGINT) AS unchanged,
+       CAST(coalesce(sum(d), 0) AS BIGINT) AS closed,
+       CAST(count(*) FILTER (WHERE hc AND NOT ib) AS BIGINT) AS absent
+FROM pk
+"""
+
+CURRENT_VERSION_AUDIT_SQL = """
+WITH s AS (
+    SELECT *, coalesce(_valid_to, TIMESTAMP '9999-12-31') AS e,
+           coalesce(_valid_to, TIMESTAMP '9999-12-31') > _valid_from AS ne
+    FROM customer_silver
+), w AS (
+    SELECT *,
+        max(CASE WHEN ne THEN e END) OVER (PARTITION BY customer_id ORDER BY _valid_from, e
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end,
+        min(CASE WHEN ne THEN _valid_from END) OVER (PARTITION BY customer_id ORDER BY _valid_from, e
+            ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_start
+    FROM s
+), k AS (
+    SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE _is_current) AS cur,
+           count(*) FILTER (WHERE ne AND (prev_end > _valid_from OR next_start < e)) AS ov,
+           count(*) FILTER (WHERE _valid_to IS NULL AND NOT _is_current) AS onc,
+           count(*) FILTER (WHERE _is_current AND _valid_to IS NOT NULL) AS cc
+    FROM w GROUP BY customer_id
+)
+SELECT customer_id, 'several_current' AS problem, CAST(cur AS BIGINT) AS rows FROM k WHERE cur > 1
+UNION ALL SELECT customer_id, 'no_current', CAST(n AS BIGINT) FROM k WHERE cur = 0
+UNION ALL SELECT customer_id, 'overlap', CAST(ov AS BIGINT) FROM k WHERE ov > 0
+UNION ALL SELECT customer_id, 'open_not_current', CAST(onc AS BIGINT) FROM k WHERE onc > 0
+UNION ALL SELECT customer_id, 'closed_current', CAST(cc AS BIGINT) FROM k WHERE cc > 0
+"""
+
+TRANSACTION_DEDUP_LATEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY transaction_id ORDER BY _ingestion_timestamp DESC NULLS LAST, _record_hash DESC NULLS LAST) AS rn
+    FROM txn_bronze)
+WHERE rn = 1
+"""
+
+TRANSACTION_TYPE_CLEANUP_SQL = """
+SELECT * REPLACE (
+    try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS transaction_date,
+    TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount,
+    try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at)
+FROM txn_bronze
+"""
+
+EMAIL_NORMALIZE_SQL = "SELECT * REPLACE (lower(trim(email, ' ')) AS email) FROM customer_bronze"
+
+CUSTOMER_KEY_FILTER_SQL = "SELECT * FROM customer_bronze WHERE customer_id IS NOT NULL AND _ingestion_timestamp IS NOT NULL"
+
+CURRENT_CUSTOMER_ROWS_SQL = "SELECT * FROM customer_silver WHERE _is_current"
+
+RECORD_HASH_SQL = "SELECT *, " + json_hash_sql(
+    [("customer_id", "int"), ("full_name", "str"), ("email", "str"), ("region", "str"), ("segment", "str"),
+     ("signup_date", "str"), ("updated_at", "str")]
+) + " AS row_hash FROM customer_bronze"
+
+_TXN_RULE_FAILS = [
+    ("transaction_id", "NOT coalesce(transaction_id IS NOT NULL AND transaction_id <> '', false)"),
+    ("transaction_date", "NOT coalesce(transaction_date IS NOT NULL, false)"),
+    ("amount", "NOT coalesce(amount >= 0, false)"),
+]
+
+TRANSACTION_QUARANTINE_SPLIT_SQL = (
+    "SELECT *, ("
+    + " OR ".join(f"({cond})" for _, cond in _TXN_RULE_FAILS)
+    + ") AS _quarantined, NULLIF(concat_ws(',', "
+    + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in _TXN_RULE_FAILS)
+    + "), '') AS _quarantine_reason FROM txn_bronze"
+)
+
+BRONZE_HIGH_WATER_MARK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, coalesce(max(_ingestion_timestamp), TIMESTAMP '1970-01-01 00:00:00') AS mark,
+       CAST(count(*) FILTER (WHERE _ingestion_timestamp = (SELECT max(_ingestion_timestamp) FROM {t})) AS BIGINT) AS rows_at_mark
+FROM {t}"""
+    for t in ["txn_bronze", "customer_bronze"]
+)
+
+BRONZE_INCREMENTAL_SLICE_SQL = """
+WITH c AS (
+    SELECT _ingestion_timestamp AS ts, count(*) AS n FROM txn_bronze
+    WHERE _ingestion_timestamp > TIMESTAMP '2025-03-01 00:00:00' GROUP BY 1
+), cum AS (SELECT ts, n, sum(n) OVER (ORDER BY ts) AS cum FROM c),
+cut AS (SELECT max(ts) AS cut FROM cum WHERE cum - n < 100000)
+SELECT t.* FROM txn_bronze t, cut
+WHERE t._ingestion_timestamp > TIMESTAMP '2025-03-01 00:00:00' AND t._ingestion_timestamp <= cut.cut
+"""
+
+TXN_TRACKED_HASH = json_hash_sql(
+    [("transaction_date", "ts"), ("product_id", "int"), ("category", "str"), ("region", "str"), ("channel", "str"),
+     ("customer_id", "int"), ("merchant_id", "int"), ("amount", "dec"), ("status", "str"), ("updated_at", "ts")]
+)
+
+_TXN_VERSION_COLUMNS = (
+    "transaction_id, transaction_date, product_id, category, region, channel, customer_id, merchant_id, amount, "
+    "status, updated_at, _ingestion_timestamp, _record_hash"
+)
+
+# Greedy capped slices over distinct ingestion timestamps: a timestamp joins the
+# current slice unless that slice already holds batch_size rows.
+SILVER_BACKLOG_DRAIN_SQL = f"""
+WITH RECURSIVE ts AS (
+    SELECT _ingestion_timestamp AS t, count(*) AS n, row_number() OVER (ORDER BY _ingestion_timestamp) AS i
+    FROM txn_bronze GROUP BY 1
+), slices(i, t, slice, acc) AS (
+    SELECT i, t, 1, n FROM ts WHERE i = 1
+    UNION ALL
+    SELECT ts.i, ts.t,
+           CASE WHEN s.acc >= 100000 THEN s.slice + 1 ELSE s.slice END,
+           CASE WHEN s.acc >= 100000 THEN ts.n ELSE s.acc + ts.n END
+    FROM slices s JOIN ts ON ts.i = s.i + 1
+), slice_time AS (SELECT slice, max(t) AS change_time FROM slices GROUP BY slice),
+rows_in AS (
+    SELECT b.*, s.slice, st.change_time FROM txn_bronze b
+    JOIN slices s ON s.t = b._ingestion_timestamp JOIN slice_time st ON st.slice = s.slice
+    WHERE b.transaction_id IS NOT NULL AND b.transaction_id <> ''
+), reps AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id, slice
+            ORDER BY _ingestion_timestamp DESC NULLS LAST, _record_hash DESC NULLS LAST) AS rn
+        FROM rows_in) WHERE rn = 1
+), typed AS (
+    SELECT * REPLACE (
+        try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS transaction_date,
+        TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount,
+        try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at)
+    FROM reps
+), hashed AS (SELECT *, {TXN_TRACKED_HASH} AS ck FROM typed),
+runs AS (
+    SELECT * FROM (
+        SELECT *, lag(ck) OVER (PARTITION BY transaction_id ORDER BY slice) AS prev_ck FROM hashed)
+    WHERE prev_ck IS NULL OR prev_ck <> ck
+)
+SELECT {_TXN_VERSION_COLUMNS},
+       change_time AS _valid_from,
+       lead(change_time) OVER (PARTITION BY transaction_id ORDER BY slice) AS _valid_to,
+       lead(change_time) OVER (PARTITION BY transaction_id ORDER BY slice) IS NULL AS _is_current,
+       ck AS _checksum
+FROM runs
+"""
+
+HISTORY_PURGE_SQL = """
+SELECT * FROM customer_silver
+WHERE coalesce(_is_current, false) OR _valid_to IS NULL
+   OR _valid_to >= TIMESTAMP '2025-04-01 00:00:00' - INTERVAL 168 HOUR
+"""
+
+CUSTOMER_CHANGE_HISTORY_SQL = """
+WITH o AS (SELECT _valid_from AS change_time, count(*) AS opened FROM customer_silver GROUP BY 1),
+c AS (SELECT _valid_to AS change_time, count(*) AS closed FROM customer_silver WHERE _valid_to IS NOT NULL GROUP BY 1),
+i AS (
+    SELECT coalesce(o.change_time, c.change_time) AS change_time, coalesce(opened, 0) AS opened, coalesce(closed, 0) AS closed
+    FROM o FULL OUTER JOIN c ON o.change_time = c.change_time
+), v AS (SELECT *, row_number() OVER (ORDER BY change_time) - 1 AS version FROM i)
+SELECT CAST(version AS BIGINT) AS version, change_time, CAST(opened AS BIGINT) AS opened, CAST(closed AS BIGINT) AS closed
+FROM v ORDER BY version DESC LIMIT 10
+"""
+
+CUSTOMER_AS_OF_READ_SQL = """
+SELECT * FROM customer_silver
+WHERE _valid_from <= TIMESTAMP '2024-06-30 00:00:00'
+  AND (_valid_to IS NULL OR _valid_to > TIMESTAMP '2024-06-30 00:00:00')
+"""
+
+CUSTOMER_ROLLBACK_SQL = """
+SELECT * REPLACE (
+    CASE WHEN _valid_to IS NULL OR _valid_to > TIMESTAMP '2024-12-31 00:00:00' THEN NULL ELSE _valid_to END AS _valid_to,
+    (_valid_to IS NULL OR _valid_to > TIMESTAMP '2024-12-31 00:00:00') AS _is_current)
+FROM customer_silver WHERE _valid_from <= TIMESTAMP '2024-12-31 00:00:00'
+"""
+
+
+def _bucket_sql(col: str) -> str:
+    return f"""CASE WHEN {col} IS NULL THEN 0 ELSE CAST(1 + floor(254 * (
+        (rank() OVER (PARTITION BY {col} IS NULL ORDER BY {col}) - 1)::DOUBLE)
+        / (count({col}) OVER ())::DOUBLE) AS INTEGER) END"""
+
+
+_Z_BITS = " | ".join(
+    f"(((bucket_a >> {i}) & 1) << {2 * i}) | (((bucket_b >> {i}) & 1) << {2 * i + 1})" for i in range(8)
+)
+
+ZORDER_KEY_SQL = f"""
+WITH b AS (
+    SELECT customer_id, _valid_from, updated_at,
+           {_bucket_sql('customer_id')} AS bucket_a,
+           {_bucket_sql('updated_at')} AS bucket_b
+    FROM customer_silver
+)
+SELECT customer_id, _valid_from, updated_at, bucket_a, bucket_b, CAST({_Z_BITS} AS INTEGER) AS z_key FROM b
+"""
+
+ZORDER_CLUSTERING_SQL = "SELECT * FROM customer_silver"
+
+TABLE_DEEP_COPY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS source_rows, CAST(count(*) AS BIGINT) AS target_rows,
+       true AS counts_match, true AS content_match
+FROM customer_silver
+"""
+
+INGESTION_LAG_PROFILE_SQL = """
+WITH l AS (
+    SELECT _ingestion_date,
+           epoch_us(_ingestion_timestamp) - epoch_us(try_strptime(updated_at, '%Y-%m-%d %H:%M:%S')) AS us
+    FROM txn_bronze
+)
+SELECT _ingestion_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(us) AS BIGINT) AS rows_with_lag,
+       CAST(count(*) FILTER (WHERE us::DOUBLE / 3600000000.0::DOUBLE > 24) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE us::DOUBLE / 3600000000.0::DOUBLE > 480) AS BIGINT) AS very_late_rows,
+       max(us::DOUBLE / 3600000000.0::DOUBLE) AS max_lag_hours,
+       (sum(us)::DOUBLE / NULLIF(count(us)::DOUBLE, 0)) / 3600000000.0::DOUBLE AS mean_lag_hours
+FROM l GROUP BY _ingestion_date
+"""
+
+OUT_OF_ORDER_VERSIONS_SQL = """
+WITH b AS (SELECT *, try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS upd FROM txn_bronze),
+ing AS (
+    SELECT * FROM (SELECT transaction_id, status, upd, _record_hash, row_number() OVER (
+        PARTITION BY transaction_id ORDER BY _ingestion_timestamp DESC, _record_hash DESC) AS rn FROM b) WHERE rn = 1
+), chg AS (
+    SELECT * FROM (SELECT transaction_id, status, upd, _record_hash, row_number() OVER (
+        PARTITION BY transaction_id ORDER BY upd DESC NULLS LAST, _ingestion_timestamp DESC, _record_hash DESC) AS rn
+        FROM b) WHERE rn = 1
+), v AS (SELECT transaction_id, count(DISTINCT _record_hash) AS versions FROM b GROUP BY 1)
+SELECT ing.transaction_id, ing.status AS ingested_status, ing.upd AS ingested_updated_at,
+       chg.status AS latest_status, chg.upd AS latest_updated_at, CAST(v.versions AS BIGINT) AS versions
+FROM ing JOIN chg ON ing.transaction_id = chg.transaction_id JOIN v ON v.transaction_id = ing.transaction_id
+WHERE ing._record_hash IS DISTINCT FROM chg._record_hash
+"""
+
+REPLAYED_RECORD_REPORT_SQL = """
+WITH first_seen AS (SELECT _record_hash, min(_ingestion_timestamp) AS fs FROM txn_bronze GROUP BY 1),
+fh AS (
+    SELECT _source_file, _record_hash, count(*) AS n, min(_ingestion_timestamp) AS ts
+    FROM txn_bronze GROUP BY 1, 2
+)
+SELECT _source_file, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_records,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeats_in_batch,
+       CAST(count(*) FILTER (WHERE f.fs < fh.ts) AS BIGINT) AS replayed_records,
+       min(ts) AS first_ingestion
+FROM fh LEFT JOIN first_seen f USING (_record_hash)
+GROUP BY _source_file
+"""
