@@ -571,3 +571,79 @@ SELECT _source_file, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS
 FROM fh LEFT JOIN first_seen f USING (_record_hash)
 GROUP BY _source_file
 """
+
+# Landing lines judged as bronze ingestion does: a strict JSON object whose
+# amount is a number, customer_id an integer and device an object (or NULL).
+LANDING_LINES_CTE = r"""
+WITH l AS (
+    SELECT *, CASE WHEN regexp_matches(payload, '^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$') AND coalesce(json_valid(payload), false)
+                   THEN json_type(payload) = 'OBJECT' ELSE false END AS obj
+    FROM landing_events
+), p AS (
+    SELECT *, CASE WHEN obj THEN
+            coalesce(json_type(payload, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true)
+            AND coalesce(json_type(payload, '$.customer_id') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
+            AND coalesce(json_type(payload, '$.device') IN ('OBJECT', 'NULL'), true)
+        ELSE false END AS ok
+    FROM l
+), f AS (
+    SELECT *, NOT ok AS corrupt,
+           CASE WHEN ok THEN json_extract_string(payload, '$.id') END AS id,
+           CASE WHEN ok THEN json_extract_string(payload, '$.event_time') END AS event_time,
+           CASE WHEN ok THEN CAST(json_extract(payload, '$.amount') AS DOUBLE) END AS amount
+    FROM p
+), r AS (
+    SELECT *, NOT coalesce(id IS NOT NULL AND id <> '', false) AS f_id,
+           NOT coalesce(event_time IS NOT NULL, false) AS f_time,
+           NOT coalesce(amount >= 0, false) AS f_amount
+    FROM f
+)
+"""
+
+QUARANTINE_BY_SOURCE_FILE_SQL = LANDING_LINES_CTE + """
+SELECT file_path, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE NOT (corrupt OR f_id OR f_time OR f_amount)) AS BIGINT) AS valid_lines,
+       CAST(count(*) FILTER (WHERE corrupt OR f_id OR f_time OR f_amount) AS BIGINT) AS quarantined_lines,
+       CAST(count(*) FILTER (WHERE NOT corrupt AND f_id) AS BIGINT) AS failed_id,
+       CAST(count(*) FILTER (WHERE NOT corrupt AND f_time) AS BIGINT) AS failed_event_time,
+       CAST(count(*) FILTER (WHERE NOT corrupt AND f_amount) AS BIGINT) AS failed_amount,
+       CAST(count(*) FILTER (WHERE corrupt) AS BIGINT) AS corrupt_lines
+FROM r GROUP BY file_path
+"""
+
+# Key types of strict JSON object lines, with objects resolved one level deep.
+LANDING_SCHEMA_INFERENCE_SQL = r"""
+WITH l AS (
+    SELECT file_modified_at, payload FROM landing_events
+    WHERE regexp_matches(payload, '^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$')
+      AND coalesce(json_valid(payload), false) AND json_type(payload) = 'OBJECT'
+), kv AS (
+    SELECT file_modified_at, k, json_type(payload, '$."' || k || '"') AS t, json_extract(payload, '$."' || k || '"') AS v
+    FROM (SELECT file_modified_at, payload, unnest(json_keys(payload)) AS k FROM l)
+), nested AS (
+    SELECT k, nk, CASE WHEN bool_or(nt = 'VARCHAR') THEN 'string'
+                       WHEN count(DISTINCT CASE WHEN nt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'num' WHEN nt = 'NULL' THEN NULL ELSE nt END) > 1 THEN 'string'
+                       WHEN bool_or(nt = 'DOUBLE') THEN 'double'
+                       WHEN bool_or(nt IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
+                       WHEN bool_or(nt = 'BOOLEAN') THEN 'boolean'
+                       ELSE 'string' END AS ntype
+    FROM (SELECT k, nk, json_type(v, '$."' || nk || '"') AS nt
+          FROM (SELECT k, v, unnest(json_keys(v)) AS nk FROM kv WHERE t = 'OBJECT'))
+    GROUP BY k, nk
+), struct_types AS (
+    SELECT k, 'struct<' || string_agg(nk || ':' || ntype, ',' ORDER BY nk) || '>' AS st FROM nested GROUP BY k
+), per_key AS (
+    SELECT k, min(file_modified_at) AS first_seen_at, count(*) AS lines_with_key,
+           bool_or(t = 'VARCHAR') AS has_str, bool_or(t = 'DOUBLE') AS has_frac,
+           bool_or(t IN ('BIGINT', 'UBIGINT')) AS has_int, bool_or(t = 'BOOLEAN') AS has_bool,
+           bool_or(t = 'OBJECT') AS has_obj, bool_or(t = 'ARRAY') AS has_arr
+    FROM kv GROUP BY k
+)
+SELECT p.k AS column_name,
+       CASE WHEN has_str THEN 'string'
+            WHEN (CAST(has_frac OR has_int AS INT) + CAST(has_bool AS INT) + CAST(has_obj AS INT) + CAST(has_arr AS INT)) <> 1 THEN 'string'
+            WHEN has_frac THEN 'double' WHEN has_int THEN 'bigint' WHEN has_bool THEN 'boolean'
+            WHEN has_obj THEN s.st ELSE 'array' END AS data_type,
+       first_seen_at, CAST(lines_with_key AS BIGINT) AS lines_with_key
+FROM per_key p LEFT JOIN struct_types s ON s.k = p.k
+"""

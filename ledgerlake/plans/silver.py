@@ -38,10 +38,12 @@ class Feed:
     tracked: list[str]
     retype: dict = field(default_factory=dict)
     columns: list[str] = field(default_factory=list)
+    order: tuple[str, ...] = ("_ingestion_timestamp",)
+    ties: tuple[str, ...] = ("_record_hash",)
 
     def batch(self, bronze: DataFrame) -> DataFrame:
-        """One typed row per key: keyed rows only, newest ingestion wins, ties by greatest hash."""
-        latest = dedup_latest(require_keys(bronze, self.key), self.key)
+        """One typed row per key: keyed rows only, newest first by ``order``, then greatest ``ties``."""
+        latest = dedup_latest(require_keys(bronze, self.key), self.key, self.order, self.ties)
         typed = latest.withColumns({c: f(F.col(c)) for c, f in self.retype.items()})
         return typed.select(*self.columns)
 
@@ -68,6 +70,23 @@ CUSTOMERS = Feed(
 )
 
 
+EVENT_COLUMNS = [
+    "id", "event_time", "amount", "status", "customer_id", "updated_at", "email", "channel",
+    "_source_file", "_source_name", "_ingestion_timestamp",
+]
+
+# Landing events keyed by event id: the line of the latest file wins, then the
+# greatest file path, then the greatest line number.
+EVENTS = Feed(
+    key=["id"],
+    tracked=["status", "amount", "customer_id", "updated_at"],
+    retype={"event_time": parse_timestamp, "updated_at": parse_timestamp, "amount": to_money, "email": normalize_email},
+    columns=EVENT_COLUMNS,
+    order=("_source_modified_at",),
+    ties=("_source_file", "_source_line"),
+)
+
+
 def merge_batch(
     target: DataFrame | None, batch: DataFrame, feed: Feed, change_time: dt.datetime | Column, columns: list[str] | None = None
 ) -> DataFrame:
