@@ -647,3 +647,57 @@ SELECT p.k AS column_name,
        first_seen_at, CAST(lines_with_key AS BIGINT) AS lines_with_key
 FROM per_key p LEFT JOIN struct_types s ON s.k = p.k
 """
+
+_FRAUD_FEATURES = [
+    "amount", "hour_of_day", "txn_count_24h", "avg_amount_30d", "amount_to_avg_ratio",
+    "distance_km", "account_age_days", "is_foreign", "device_risk", "rule_score",
+]
+
+FRAUD_TRAINING_SET_SQL = "SELECT transaction_id, _valid_from, is_fraud, " + ", ".join(
+    f"coalesce(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN 0 ELSE CAST({c} AS DOUBLE) END, 0)::DOUBLE AS {c}"
+    for c in _FRAUD_FEATURES
+) + " FROM fraud_features WHERE _is_current"
+
+RULE_FLAGS_CTE = """
+WITH f AS (
+    SELECT is_fraud, rule_score, CAST(rule_score >= 0.5 AS INTEGER) AS prediction
+    FROM fraud_features WHERE _is_current
+), conf AS (SELECT is_fraud, prediction, count(*) AS n FROM f GROUP BY 1, 2),
+sides AS (
+    SELECT is_fraud AS k, n AS actual, 0 AS predicted, CASE WHEN is_fraud = prediction THEN n ELSE 0 END AS tp FROM conf
+    UNION ALL SELECT prediction, 0, n, 0 FROM conf
+), per AS (SELECT k, sum(actual) AS support, sum(predicted) AS pred, sum(tp) AS tp FROM sides GROUP BY k),
+rep AS (
+    SELECT k, support, tp,
+           CASE WHEN pred > 0 THEN tp::DOUBLE / pred::DOUBLE ELSE 0.0::DOUBLE END AS precision,
+           CASE WHEN support > 0 THEN tp::DOUBLE / support::DOUBLE ELSE 0.0::DOUBLE END AS recall
+    FROM per
+), rep2 AS (
+    SELECT *, CASE WHEN precision + recall > 0 THEN 2.0::DOUBLE * precision * recall / (precision + recall) ELSE 0.0::DOUBLE END AS f1
+    FROM rep
+)
+"""
+
+RULE_SCORE_CLASS_REPORT_SQL = RULE_FLAGS_CTE + """
+SELECT CAST(k AS INTEGER) AS class, precision, recall, f1, CAST(support AS BIGINT) AS support FROM rep2
+"""
+
+RULE_SCORE_METRICS_SQL = RULE_FLAGS_CTE + """
+SELECT sum(tp)::DOUBLE / sum(support)::DOUBLE AS accuracy,
+       sum(precision * support::DOUBLE) / sum(support)::DOUBLE AS precision,
+       sum(recall * support::DOUBLE) / sum(support)::DOUBLE AS recall,
+       sum(f1 * support::DOUBLE) / sum(support)::DOUBLE AS f1,
+       CAST(sum(support) AS BIGINT) AS support
+FROM rep2
+"""
+
+RULE_SCORE_AUC_SQL = """
+WITH g AS (
+    SELECT rule_score, count(*) FILTER (WHERE is_fraud = 1) AS pos, count(*) FILTER (WHERE is_fraud <> 1) AS neg
+    FROM fraud_features WHERE _is_current AND rule_score IS NOT NULL AND is_fraud IS NOT NULL GROUP BY rule_score
+), c AS (SELECT *, sum(neg) OVER (ORDER BY rule_score) AS neg_upto FROM g),
+s AS (SELECT sum(pos) AS p, sum(neg) AS n, sum(CAST(pos AS HUGEINT) * (2 * (neg_upto - neg) + neg)) AS twice FROM c)
+SELECT CAST(coalesce(p, 0) AS BIGINT) AS positives, CAST(coalesce(n, 0) AS BIGINT) AS negatives,
+       CASE WHEN p > 0 AND n > 0 THEN CAST(twice AS DOUBLE) / (2.0::DOUBLE * p::DOUBLE * n::DOUBLE) END AS roc_auc
+FROM s
+"""
