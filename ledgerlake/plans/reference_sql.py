@@ -701,3 +701,122 @@ SELECT CAST(coalesce(p, 0) AS BIGINT) AS positives, CAST(coalesce(n, 0) AS BIGIN
        CASE WHEN p > 0 AND n > 0 THEN CAST(twice AS DOUBLE) / (2.0::DOUBLE * p::DOUBLE * n::DOUBLE) END AS roc_auc
 FROM s
 """
+
+# One merge per delivery (ingestion timestamp), in ingestion order.
+STREAM_BRONZE_TO_SILVER_SQL = f"""
+WITH reps AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY transaction_id, _ingestion_timestamp ORDER BY _record_hash DESC NULLS LAST) AS rn
+        FROM txn_bronze
+        WHERE transaction_id IS NOT NULL AND transaction_id <> '' AND _ingestion_timestamp IS NOT NULL)
+    WHERE rn = 1
+), typed AS (
+    SELECT * REPLACE (
+        try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS transaction_date,
+        TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount,
+        try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at)
+    FROM reps
+), hashed AS (SELECT *, {TXN_TRACKED_HASH} AS ck FROM typed),
+runs AS (
+    SELECT * FROM (
+        SELECT *, lag(ck) OVER (PARTITION BY transaction_id ORDER BY _ingestion_timestamp) AS prev_ck FROM hashed)
+    WHERE prev_ck IS NULL OR prev_ck <> ck
+)
+SELECT {_TXN_VERSION_COLUMNS},
+       _ingestion_timestamp AS _valid_from,
+       lead(_ingestion_timestamp) OVER (PARTITION BY transaction_id ORDER BY _ingestion_timestamp) AS _valid_to,
+       lead(_ingestion_timestamp) OVER (PARTITION BY transaction_id ORDER BY _ingestion_timestamp) IS NULL AS _is_current,
+       ck AS _checksum
+FROM runs
+"""
+
+_CUSTOMER_EQ_FIRST = " AND ".join(f"c.{c} IS NOT DISTINCT FROM f.{c}" for c in ["full_name", "email", "region", "segment"])
+
+STREAM_CUSTOMER_UPSERT_SQL = f"""
+WITH reps AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY customer_id, _ingestion_timestamp ORDER BY _record_hash DESC NULLS LAST) AS rn
+        FROM customer_bronze WHERE customer_id IS NOT NULL AND _ingestion_timestamp IS NOT NULL)
+    WHERE rn = 1
+), typed AS (
+    SELECT customer_id, full_name, lower(trim(email, ' ')) AS email, region, segment,
+           CAST(try_strptime(signup_date, '%Y-%m-%d') AS DATE) AS signup_date,
+           try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS updated_at, _ingestion_timestamp AS t
+    FROM reps
+), hashed AS (SELECT *, {CUSTOMER_TRACKED_HASH} AS ck FROM typed),
+seqd AS (
+    SELECT *, lag(ck) OVER (PARTITION BY customer_id ORDER BY t) AS prev_ck,
+           row_number() OVER (PARTITION BY customer_id ORDER BY t) AS seq
+    FROM hashed
+), runs AS (
+    SELECT *, lead(t) OVER (PARTITION BY customer_id ORDER BY t) AS next_t
+    FROM seqd WHERE prev_ck IS NULL OR prev_ck <> ck
+), f AS (SELECT * FROM runs WHERE seq = 1),
+j AS (
+    SELECT c.*, f.customer_id IS NOT NULL AS in_batch, f.t AS t1, f.next_t AS t1_end,
+           (f.customer_id IS NOT NULL AND {_CUSTOMER_EQ_FIRST}) AS eq
+    FROM customer_silver c LEFT JOIN f ON c.customer_id = f.customer_id
+    WHERE c._is_current
+), matched AS (SELECT DISTINCT customer_id FROM j WHERE eq)
+SELECT * FROM customer_silver WHERE NOT _is_current
+UNION ALL
+SELECT customer_id, full_name, email, region, segment, signup_date, updated_at, _valid_from,
+       CASE WHEN NOT in_batch THEN _valid_to WHEN eq THEN coalesce(t1_end, _valid_to) ELSE t1 END AS _valid_to,
+       CASE WHEN NOT in_batch THEN true WHEN eq THEN t1_end IS NULL ELSE false END AS _is_current,
+       _checksum
+FROM j
+UNION ALL
+SELECT customer_id, full_name, email, region, segment, signup_date, updated_at, t, next_t, next_t IS NULL, ck
+FROM runs WHERE NOT (seq = 1 AND customer_id IN (SELECT customer_id FROM matched))
+"""
+
+STREAM_COMPLETED_REVENUE_SQL = """
+WITH c AS (
+    SELECT * FROM txn_bronze WHERE status = 'completed' AND transaction_id IS NOT NULL AND transaction_id <> ''
+), f AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _ingestion_timestamp, _record_hash) AS rn FROM c)
+    WHERE rn = 1
+)
+SELECT CAST(try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS transaction_date,
+       CAST(count(*) AS BIGINT) AS completed_orders,
+       CAST(sum(TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS completed_amount
+FROM f GROUP BY 1
+"""
+
+STREAM_HOURLY_COUNTS_WATERMARK_SQL = """
+WITH k AS (
+    SELECT _ingestion_timestamp AS ts, try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') AS ev FROM txn_bronze
+    WHERE try_strptime(updated_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), d AS (SELECT ts, max(ev) AS mx FROM k GROUP BY ts),
+w AS (
+    SELECT ts, max(mx) OVER (ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 24 HOUR AS wm FROM d
+), kept AS (SELECT k.ev FROM k JOIN w ON k.ts = w.ts WHERE w.wm IS NULL OR k.ev > w.wm)
+SELECT date_trunc('hour', ev) AS window_start, date_trunc('hour', ev) + INTERVAL 1 HOUR AS window_end,
+       CAST(count(*) AS BIGINT) AS records
+FROM kept GROUP BY 1, 2
+"""
+
+STREAM_EVENT_DEDUP_SQL = LANDING_LINES_CTE + """
+, v AS (SELECT * FROM r WHERE NOT (corrupt OR f_id OR f_time OR f_amount)),
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY file_modified_at, file_path, line_no) AS rn FROM v)
+    WHERE rn = 1
+)
+SELECT id, event_time, amount, json_extract_string(payload, '$.status') AS status,
+       CAST(json_extract(payload, '$.customer_id') AS BIGINT) AS customer_id,
+       json_extract_string(payload, '$.updated_at') AS updated_at,
+       json_extract_string(payload, '$.email') AS email, file_path AS _source_file
+FROM firsts
+"""
+
+STREAM_QUARANTINE_COUNTS_SQL = LANDING_LINES_CTE + """
+SELECT CAST(file_modified_at AS DATE) AS file_date, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE NOT (corrupt OR f_id OR f_time OR f_amount)) AS BIGINT) AS valid_lines,
+       CAST(count(*) FILTER (WHERE corrupt OR f_id OR f_time OR f_amount) AS BIGINT) AS quarantined_lines,
+       CAST(count(*) FILTER (WHERE corrupt) AS BIGINT) AS corrupt_lines
+FROM r GROUP BY 1
+"""

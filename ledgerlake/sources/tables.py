@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION_DIR = re.compile(r"^v=(\d+)$")
+_VERSION_DIR = re.compile(r"^v=(\d+)(?:\.(\d+))?$")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,6 +53,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     fs, p = _fs_path(spark, path)
@@ -75,21 +80,42 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[tuple[int, bool]]:
+    def _versions(self, name: str) -> list[tuple[int, int, bool, str]]:
+        """(version, attempt, committed, folder) of every version folder, oldest first."""
+        base = self.table_dir(name)
+        done = set()
+        fs, p = _fs_path(self.spark, f"{base}/v=*/_SUCCESS")
+        for st in fs.globStatus(p) or []:
+            done.add(st.getPath().getParent().getName())
         out = []
-        for child in list_children(self.spark, self.table_dir(name)):
+        for child in list_children(self.spark, base):
             m = _VERSION_DIR.match(child)
             if m:
-                committed = path_exists(self.spark, f"{self.table_dir(name)}/{child}/_SUCCESS")
-                out.append((int(m.group(1)), committed))
+                out.append((int(m.group(1)), int(m.group(2) or 0), child in done, child))
         return sorted(out)
 
+    def committed_paths(self, name: str, below: int | None = None) -> list[str]:
+        """Folders of every committed version (newest attempt per version), optionally below a number."""
+        best: dict[int, str] = {}
+        for v, _, ok, folder in self._versions(name):
+            if ok and (below is None or v < below):
+                best[v] = folder
+        return [f"{self.table_dir(name)}/{best[v]}" for v in sorted(best)]
+
     def location(self, name: str) -> str | None:
         """Folder of the newest committed version, or None for a missing table."""
-        committed = [v for v, ok in self._versions(name) if ok]
+        committed = [folder for _, _, ok, folder in self._versions(name) if ok]
         if not committed:
             return None
-        return f"{self.table_dir(name)}/v={committed[-1]:06d}"
+        return f"{self.table_dir(name)}/{committed[-1]}"
+
+    def committed_version(self, name: str) -> int | None:
+        """Number of the newest committed version."""
+        committed = [v for v, _, ok, _ in self._versions(name) if ok]
+        return committed[-1] if committed else None
+
+    def has_version(self, name: str, version: int) -> bool:
+        return any(v == version and ok for v, _, ok, _ in self._versions(name))
 
     def exists(self, name: str) -> bool:
         return self.location(name) is not None
@@ -100,10 +126,25 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
         return self.spark.read.option("mergeSchema", "true").parquet(loc)
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, files: int | None = None) -> str:
-        """Write ``df`` as the next version of ``name`` and repoint the name to it."""
-        taken = [v for v, _ in self._versions(name)]
-        path = f"{self.table_dir(name)}/v={(max(taken) + 1 if taken else 0):06d}"
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        files: int | None = None,
+        version: int | None = None,
+    ) -> str:
+        """Write ``df`` as the next version of ``name`` (or as ``version``) and repoint the name to it.
+
+        A folder left by a failed attempt at the same version is never
+        reused or removed; the retry writes a new attempt folder beside it.
+        """
+        existing = self._versions(name)
+        if version is None:
+            version = max((v for v, _, _, _ in existing), default=-1) + 1
+        attempts = [a for v, a, _, _ in existing if v == version]
+        suffix = f".{max(attempts) + 1}" if attempts else ""
+        path = f"{self.table_dir(name)}/v={version:06d}{suffix}"
         writer_df = df.repartition(files) if files else df
         writer = writer_df.write.mode("errorifexists")
         if partition_by:
