@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +68,23 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+@contextmanager
+def exclusive_lock(spark: SparkSession, path: str):
+    """Hold a lock file at ``path`` for the duration of a block.
+
+    Creating the file fails when it already exists, so a second holder is
+    refused; the file this block created is removed when the block ends.
+    """
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(datetime.now(timezone.utc).isoformat().encode("utf-8")))
+    out.close()
+    try:
+        yield
+    finally:
+        fs.delete(p, False)
+
+
 # -- versioned tables ----------------------------------------------------------
 
 
