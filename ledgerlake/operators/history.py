@@ -65,6 +65,10 @@ def slice_cutoff(
     if date_col is not None and date_col in df.columns:
         # lets the scan prune ingestion-date partitions older than the mark
         cand = cand.filter(F.col(date_col) >= F.lit(mark.date()))
+    whole = cand.agg(F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("newest")).first()
+    if whole["n"] <= batch_size:
+        # everything newer fits in one batch: no need to rank timestamps
+        return whole["newest"]
     counts = cand.groupBy(ts_col).agg(F.count(F.lit(1)).alias("_n"))
     cum = running_total(counts, [F.col(ts_col).asc()], F.col("_n"), "_cum")
     row = cum.filter(F.col("_cum") - F.col("_n") < F.lit(batch_size)).agg(F.max(ts_col).alias("cut")).first()

@@ -395,24 +395,58 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-def exact_percentiles(df: DataFrame, column: str, quantiles: Sequence[float]) -> list:
-    """Smallest value ``v`` with at least ``q`` of the non-NULL values ``<= v``, per quantile.
-
-    Distinct values are counted, ranked by a distributed running total of
-    their counts, and each quantile picks the first value whose running total
-    reaches ``ceil(q * n)``.  No task holds more than one range of values.
+def exact_percentiles(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float]) -> dict[str, list]:
+    """Per column, the smallest value ``v`` with at least ``q`` of its non-NULL values ``<= v``.
+
+    All columns are ranked in one pass: values are unpivoted to
+    ``(column, value)``, counted, and ranked by one distributed running
+    total; each column's ranks start after the previous column's, and each
+    quantile picks the first value whose rank reaches ``ceil(q * n)``.
+    No task holds more than one range of values.
     """
     import math
 
-    values = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_vn"))
-    cum = running_total(values, [F.col(column).asc()], F.col("_vn"), "_vcum")
-    n_row = cum.agg(F.max("_vcum").alias("n")).first()
-    n = n_row["n"] if n_row is not None else None
-    if not n:
-        return [None for _ in quantiles]
-    ks = [max(1, math.ceil(q * n - 1e-12)) for q in quantiles]
-    row = cum.agg(*[F.min(F.when(F.col("_vcum") >= F.lit(k), F.col(column))).alias(f"q{i}") for i, k in enumerate(ks)]).first()
-    return [row[f"q{i}"] for i in range(len(ks))]
+    if not columns:
+        return {}
+    kinds = {}
+    for c in columns:
+        t = df.schema[c].dataType
+        kinds[c] = "l" if isinstance(t, T.IntegralType) else "d" if isinstance(t, (T.FloatType, T.DoubleType)) else "m"
+    parts = []
+    for c in columns:
+        x = F.col(f"`{c}`")
+        parts.append(
+            df.filter(x.isNotNull()).select(
+                F.lit(c).alias("_name"),
+                (x.cast("bigint") if kinds[c] == "l" else F.lit(None).cast("bigint")).alias("_lv"),
+                (x.cast("double") if kinds[c] == "d" else F.lit(None).cast("double")).alias("_dv"),
+                (x.cast("decimal(38,18)") if kinds[c] == "m" else F.lit(None).cast("decimal(38,18)")).alias("_mv"),
+            )
+        )
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    counts = values.groupBy("_name", "_lv", "_dv", "_mv").agg(F.count(F.lit(1)).alias("_vn"))
+    order = [F.col("_name").asc(), F.col("_lv").asc(), F.col("_dv").asc(), F.col("_mv").asc()]
+    cum = running_total(counts, order, F.col("_vn"), "_vcum")
+    per_name = {
+        r["_name"]: (r["start"], r["n"])
+        for r in cum.groupBy("_name").agg(F.min(F.col("_vcum") - F.col("_vn")).alias("start"), F.sum("_vn").alias("n")).collect()
+    }
+    picks = []
+    for c in columns:
+        if c not in per_name:
+            continue
+        start, n = per_name[c]
+        for i, q in enumerate(quantiles):
+            k = start + max(1, math.ceil(q * n - 1e-12))
+            value = {"l": "_lv", "d": "_dv", "m": "_mv"}[kinds[c]]
+            picks.append(F.min(F.when((F.col("_name") == c) & (F.col("_vcum") >= F.lit(k)), F.col(value))).alias(f"{c}__{i}"))
+    row = cum.agg(*picks).first() if picks else None
+    out = {}
+    for c in columns:
+        out[c] = [row[f"{c}__{i}"] if row is not None and c in per_name else None for i in range(len(quantiles))]
+    return out
 
 
 def profile(df: DataFrame, table_name: str, exact: bool = True, accuracy: int = 10000) -> DataFrame:
@@ -438,11 +472,12 @@ def profile(df: DataFrame, table_name: str, exact: bool = True, accuracy: int =
             aggs.append(F.percentile_approx(x, [0.5, 0.95], accuracy).alias(f"_{c}_pq"))
     wide = df.agg(*aggs)
     selected = [F.col("table")]
+    exact_values = exact_percentiles(df, cols, [0.5, 0.95]) if exact else {}
     for c in cols:
         dtype = df.schema[c].dataType
         selected += [F.col(f"{c}_{s}") for s in ("count", "nulls", "min", "max", "mean", "stddev")]
         if exact:
-            p50, p95 = exact_percentiles(df, c, [0.5, 0.95])
+            p50, p95 = exact_values[c]
             selected += [F.lit(p50).cast(dtype).alias(f"{c}_p50"), F.lit(p95).cast(dtype).alias(f"{c}_p95")]
         else:
             selected += [

@@ -120,6 +120,7 @@ def silver_flow(
     columns: list[str] | None = None,
     ts_col: str = "_ingestion_timestamp",
     max_rounds: int | None = None,
+    with_stats: bool = False,
 ) -> list[dict]:
     """Drain bronze rows newer than the target's mark into the type-2 table.
 
@@ -127,7 +128,8 @@ def silver_flow(
     ``batch_size`` rows; all newer rows when ``batch_size`` is None),
     deduplicates and retypes it, merges it at ``change_time`` (default: the
     slice's newest ingestion time), writes the table and then the mark.
-    Returns per-round merge counts.
+    Returns per-round merge counts when ``with_stats`` (one extra join per
+    round), else only each round's mark.
     """
     mark_name = f"{target}__mark"
     rounds = []
@@ -146,7 +148,7 @@ def silver_flow(
         batch = feed.batch(slice_df)
         current = store.read(target) if store.exists(target) else None
         when = change_time if change_time is not None else cut
-        stats = merge_stats(current, batch, feed.key, feed.tracked).first().asDict()
+        stats = merge_stats(current, batch, feed.key, feed.tracked).first().asDict() if with_stats else {}
         merged = merge_batch(current, batch, feed, when, columns)
         store.replace(target, merged)
         save_mark(store, mark_name, cut)
