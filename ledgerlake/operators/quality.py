@@ -34,7 +34,7 @@ EXPECTATION_ALIASES = {
     "expect_column_proportion_of_unique_values_to_be_between": "unique_ratio",
     "expect_column_values_to_match_regex": "format",
 }
-EXPECTATIONS = {"exists", "not_null", "unique", "between", "row_count", "unique_ratio", "format"}
+EXPECTATIONS = {"exists", "not_null", "unique", "between", "row_count", "unique_ratio", "format", "predicate"}
 
 RESULT_SCHEMA = (
     "check_no int, expectation string, column string, success boolean, element_count bigint, "
@@ -111,6 +111,10 @@ def validate(df: DataFrame, checks: Sequence[dict]) -> DataFrame:
     present_cols = set(df.columns)
     aggs = {"_rows": F.count(F.lit(1))}
     for i, (name, chk) in enumerate(zip(names, checks)):
+        if name == "predicate":
+            # any SQL condition; a NULL result counts as unexpected
+            aggs[f"_c{i}"] = F.count_if(~F.coalesce(F.expr(chk["expr"]), F.lit(False)))
+            continue
         col = chk.get("column")
         if col is None or col not in present_cols:
             continue
@@ -158,6 +162,9 @@ def validate(df: DataFrame, checks: Sequence[dict]) -> DataFrame:
             unexpected = got[f"_c{i}"]
             nn = got[f"_nn{i}"]
             success = unexpected == 0 if mostly is None else (nn == 0 or (nn - unexpected) / nn >= mostly)
+        elif name == "predicate":
+            unexpected = got[f"_c{i}"]
+            success = unexpected == 0 if mostly is None else (rows_n == 0 or (rows_n - unexpected) / rows_n >= mostly)
         elif name == "unique":
             unexpected = vc(col)["repeated"]
             success = unexpected == 0

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.columns import row_hash
+from ledgerlake.functions.columns import lineage_columns, row_hash
 from ledgerlake.operators.cleanse import EVENT_RULES, Rule, flag_quarantine
 from ledgerlake.sources.landing import (
     CORRUPT,
@@ -57,12 +57,8 @@ def bronze_frame(
     ts = ingestion_time if ingestion_time is not None else F.current_timestamp().cast("timestamp_ntz")
     parsed = parse_lines(lines, schema)
     business = [f.name for f in schema.fields]
-    tagged = parsed.withColumns(
+    tagged = parsed.withColumns(lineage_columns(source_name, ts, F.col("file_path"))).withColumns(
         {
-            "_source_file": F.col("file_path"),
-            "_source_name": F.lit(source_name),
-            "_ingestion_timestamp": ts,
-            "_ingestion_date": ts.cast("date"),
             "_record_hash": row_hash(business + [CORRUPT]),
             "_source_modified_at": F.col("file_modified_at"),
             "_source_line": F.col("line_no"),

@@ -36,7 +36,7 @@ def gold_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue mart over current transactions, written over the previous mart."""
     out = marts.daily_revenue(_txns(spark, source_dir))
     store = TableStore(spark, new_run_root(spark, "gold"))
-    store.replace("daily_revenue_summary", out)
+    store.replace("daily_revenue_summary", out, rebalance=True)
     compact_table(store, "daily_revenue_summary")
     return store.read("daily_revenue_summary")
 
@@ -45,7 +45,7 @@ def gold_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly product figures with previous observed month and growth."""
     out = marts.product_performance(marts.product_monthly(_txns(spark, source_dir)))
     store = TableStore(spark, new_run_root(spark, "gold"))
-    store.replace("product_performance", out)
+    store.replace("product_performance", out, rebalance=True)
     return store.read("product_performance")
 
 
@@ -62,7 +62,7 @@ def gold_customer_360(spark: SparkSession, source_dir: str, as_of: dt.date = MAR
     scores = marts.rfm_scores(marts.rfm_base(_txns(spark, source_dir), as_of))
     out = marts.customer_360(read_source(spark, source_dir, "customer_silver"), scores)
     store = TableStore(spark, new_run_root(spark, "gold"))
-    store.replace("customer_360", out)
+    store.replace("customer_360", out, rebalance=True)
     return store.read("customer_360")
 
 
@@ -234,3 +234,10 @@ def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_approx_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.profile(read_source(spark, source_dir, "txn_bronze"), "txn_bronze", exact=False)
+
+
+def merchant_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per merchant risk tier and country: merchants, transactions, revenue, refund and completion
+    shares, and the share of labelled transactions marked as fraud."""
+    labels = marts.latest_labels(read_source(spark, source_dir, "fraud_features"))
+    return marts.merchant_risk_summary(_txns(spark, source_dir), read_source(spark, source_dir, "merchants"), labels)

@@ -61,7 +61,7 @@ def build_marts(store: TableStore, silver: DataFrame, customers: DataFrame, repo
     txns = marts.open_transactions(silver)
 
     def write(name: str, df: DataFrame) -> int:
-        store.replace(name, df)
+        store.replace(name, df, rebalance=True)
         return store.read(name).count()
 
     report.step("gold", "daily_revenue_summary", lambda: write("daily_revenue_summary", marts.daily_revenue(txns)))

@@ -820,3 +820,30 @@ SELECT CAST(file_modified_at AS DATE) AS file_date, CAST(count(*) AS BIGINT) AS
        CAST(count(*) FILTER (WHERE corrupt) AS BIGINT) AS corrupt_lines
 FROM r GROUP BY 1
 """
+
+MERCHANT_RISK_SUMMARY_SQL = CURRENT_TRANSACTIONS_CTE + """
+, labels AS (
+    SELECT transaction_id, is_fraud FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY transaction_id ORDER BY _valid_from DESC NULLS LAST, _checksum DESC NULLS LAST) AS rn
+        FROM fraud_features WHERE _is_current)
+    WHERE rn = 1
+), j AS (
+    SELECT t.*, m.risk_tier, m.country, l.is_fraud
+    FROM txns t LEFT JOIN merchants m ON m.merchant_id = t.merchant_id
+    LEFT JOIN labels l ON l.transaction_id = t.transaction_id
+), g AS (
+    SELECT risk_tier, country, count(DISTINCT merchant_id) AS merchants, count(*) AS transactions,
+           sum(amount) AS revenue, sum(CASE WHEN status = 'refunded' THEN amount ELSE 0 END) AS refund_amount,
+           count(*) FILTER (WHERE status = 'completed') AS completed, count(is_fraud) AS labelled,
+           count(*) FILTER (WHERE is_fraud = 1) AS fraud
+    FROM j GROUP BY risk_tier, country
+)
+SELECT risk_tier, country, CAST(merchants AS BIGINT) AS merchants, CAST(transactions AS BIGINT) AS transactions,
+       CAST(revenue AS DECIMAL(28,2)) AS revenue, CAST(refund_amount AS DECIMAL(28,2)) AS refund_amount,
+       CAST(refund_amount AS DOUBLE) / NULLIF(CAST(revenue AS DOUBLE), 0) AS refund_share,
+       CAST(completed AS DOUBLE) / NULLIF(CAST(transactions AS DOUBLE), 0) AS completed_share,
+       CAST(labelled AS BIGINT) AS labelled,
+       CAST(fraud AS DOUBLE) / NULLIF(CAST(labelled AS DOUBLE), 0) AS fraud_rate
+FROM g
+"""

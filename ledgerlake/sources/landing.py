@@ -118,6 +118,33 @@ def read_landing_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     return split_lines(files).select("file_path", "file_modified_at", "line_no", "payload")
 
 
+def file_stream(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "json",
+    schema: T.StructType | None = None,
+    max_files_per_trigger: int | None = 10_000,
+    recursive: bool = True,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Stream newly arrived files of any Spark file format (JSON, CSV, Parquet, ORC, XML, text).
+
+    A stream needs its schema up front: pass it, or it is inferred once from
+    the files already present.  Each row carries ``_source_file``.  At most
+    ``max_files_per_trigger`` files enter a micro-batch; every trigger lists
+    the folder again, so late files are picked up without a backfill.
+    """
+    opts = dict(options or {})
+    if recursive:
+        opts["recursiveFileLookup"] = "true"
+    if schema is None:
+        schema = spark.read.format(fmt).options(**opts).load(path).schema
+    reader = spark.readStream.format(fmt).schema(schema).options(**opts)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).withColumn("_source_file", F.col("_metadata.file_path"))
+
+
 def read_landing_batch(spark: SparkSession, root: str) -> DataFrame:
     """The same rows as ``read_landing_stream``, read once in batch."""
     files = (

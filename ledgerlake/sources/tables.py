@@ -152,11 +152,14 @@ class TableStore:
         partition_by: list[str] | None = None,
         files: int | None = None,
         version: int | None = None,
+        rebalance: bool = False,
     ) -> str:
         """Write ``df`` as the next version of ``name`` (or as ``version``) and repoint the name to it.
 
         A folder left by a failed attempt at the same version is never
         reused or removed; the retry writes a new attempt folder beside it.
+        ``files`` fixes the file count; ``rebalance`` lets adaptive execution
+        size the files (one extra shuffle, worth it for small marts).
         """
         existing = self._versions(name)
         if version is None:
@@ -164,7 +167,13 @@ class TableStore:
         attempts = [a for v, a, _, _ in existing if v == version]
         suffix = f".{max(attempts) + 1}" if attempts else ""
         path = f"{self.table_dir(name)}/v={version:06d}{suffix}"
-        writer_df = df.repartition(files) if files else df
+        if files:
+            writer_df = df.repartition(files)
+        elif rebalance:
+            # adaptive execution sizes the output partitions, so files come out evenly sized
+            writer_df = df.hint("rebalance")
+        else:
+            writer_df = df
         writer = writer_df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
