@@ -103,19 +103,28 @@ def quantile_bucket(df: DataFrame, col: str, out: str, buckets: int = 256) -> Da
 
     ``k`` counts non-NULL rows with a smaller value and ``m`` all non-NULL
     rows, so equal values share a bucket and skew does not waste buckets.
-    The per-value counts are ranked with a distributed running total and
-    joined back on the value.
+    Distinct values are ranked by a distributed running total of their
+    counts; then only each bucket's smallest value - at most ``buckets - 1``
+    boundaries, a bounded list - goes to the driver, and every row finds its
+    bucket by comparing against that short array, with no join.
     """
+    dtype = df.schema[col].dataType
     values = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_vn"))
     cum = running_total(values, [F.col(col).asc()], F.col("_vn"), "_vcum")
-    m = df.filter(F.col(col).isNotNull()).count()
-    if m == 0:
+    total = cum.agg(F.max("_vcum").alias("m")).first()["m"]
+    if not total:
         return df.withColumn(out, F.lit(0))
-    lookup = cum.select(
-        col,
-        (F.lit(1) + F.floor(F.lit(buckets - 2) * (F.col("_vcum") - F.col("_vn")) / F.lit(m))).cast("int").alias(out),
+    bucket = (F.lit(1) + F.floor(F.lit(buckets - 2) * (F.col("_vcum") - F.col("_vn")) / F.lit(total))).cast("int")
+    starts = sorted(
+        (r["_b"], r["_start"]) for r in cum.groupBy(bucket.alias("_b")).agg(F.min(col).alias("_start")).collect()
     )
-    return df.join(lookup, col, "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+    bounds = F.array(*[F.lit(v).cast(dtype) for _, v in starts])
+    first_bucket = starts[0][0]
+    position = F.size(F.filter(bounds, lambda b: b <= F.col(col)))
+    # the i-th boundary (1-based) starts bucket starts[i-1][0]; buckets in between are empty
+    lookup = F.array(*[F.lit(b) for b, _ in starts])
+    assigned = F.when(position > 0, F.element_at(lookup, position)).otherwise(F.lit(first_bucket))
+    return df.withColumn(out, F.when(F.col(col).isNull(), F.lit(0)).otherwise(assigned).cast("int"))
 
 
 def interleave_bits(a: Column, b: Column, bits: int = 8) -> Column:

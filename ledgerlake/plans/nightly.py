@@ -24,6 +24,7 @@ from ledgerlake.plans import bronze, jobs, upkeep_jobs
 from ledgerlake.plans.ml_jobs import SEED
 from ledgerlake.plans.silver import CUSTOMER_COLUMNS, CUSTOMERS, TRANSACTIONS, merge_batch, silver_flow
 from ledgerlake.sources import TableStore
+from ledgerlake.sources.history_table import HistoryTable
 from ledgerlake.sources.tables import exclusive_lock
 
 REPORT_SCHEMA = "step int, stage string, table_name string, status string, rows bigint, seconds double, detail string"
@@ -89,11 +90,11 @@ def transaction_flow(
 
     def silver() -> int:
         silver_flow(store, txn_bronze, "transactions_silver", TRANSACTIONS, batch_size=100_000, columns=TRANSACTIONS.columns)
-        return store.read("transactions_silver").count()
+        return HistoryTable(store, "transactions_silver").read().count()
 
     report.step("silver", "transactions_silver", silver)
     if not report.stopped:
-        build_marts(store, store.read("transactions_silver"), customers, report, as_of, kpi_as_of)
+        build_marts(store, HistoryTable(store, "transactions_silver").current(), customers, report, as_of, kpi_as_of)
 
 
 def customer_flow(store: TableStore, customer_bronze: DataFrame, customer_silver: DataFrame, report: RunReport, as_of: dt.datetime) -> None:
@@ -132,7 +133,7 @@ def nightly_run(
             transaction_flow(spark, store, tables["txn_bronze"], store.read("customer_silver"), report, as_of.date(), jobs.KPI_AS_OF)
 
         def gate() -> int:
-            silver = store.read("transactions_silver").filter(F.col("_is_current"))
+            silver = HistoryTable(store, "transactions_silver").current()
             checks = quality.silver_suite("transaction_id", "transaction_date", "amount")
             jobs.run_quality_gate(store, silver, "transactions_silver", checks, fail_on_error=True)
             return len(checks)

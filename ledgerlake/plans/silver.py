@@ -25,6 +25,7 @@ from ledgerlake.operators.history import (
     merge_stats,
     slice_cutoff,
 )
+from ledgerlake.sources.history_table import HistoryTable
 from ledgerlake.sources.tables import TableStore
 
 LINEAGE = ["_ingestion_timestamp", "_source_file", "_source_name", "_ingestion_date", "_record_hash"]
@@ -127,7 +128,8 @@ def silver_flow(
     Each round takes the next slice (whole ingestion timestamps, about
     ``batch_size`` rows; all newer rows when ``batch_size`` is None),
     deduplicates and retypes it, merges it at ``change_time`` (default: the
-    slice's newest ingestion time), writes the table and then the mark.
+    slice's newest ingestion time) into the open versions of the
+    ``HistoryTable`` ``target``, commits the next version and then the mark.
     Returns per-round merge counts when ``with_stats`` (one extra join per
     round), else only each round's mark.
     """
@@ -146,11 +148,11 @@ def silver_flow(
             (F.col(ts_col) > F.lit(mark).cast("timestamp_ntz")) & (F.col(ts_col) <= F.lit(cut).cast("timestamp_ntz"))
         )
         batch = feed.batch(slice_df)
-        current = store.read(target) if store.exists(target) else None
+        table = HistoryTable(store, target)
+        current = table.current() if table.exists() else None
         when = change_time if change_time is not None else cut
         stats = merge_stats(current, batch, feed.key, feed.tracked).first().asDict() if with_stats else {}
-        merged = merge_batch(current, batch, feed, when, columns)
-        store.replace(target, merged)
+        table.commit(merge_batch(current, batch, feed, when, columns))
         save_mark(store, mark_name, cut)
         stats.update({"mark": cut})
         rounds.append(stats)

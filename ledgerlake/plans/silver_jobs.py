@@ -11,6 +11,7 @@ from ledgerlake.functions.columns import row_hash
 from ledgerlake.operators import cleanse, history
 from ledgerlake.plans.silver import CUSTOMER_COLUMNS, CUSTOMERS, TRANSACTION_BUSINESS, TRANSACTIONS, merge_batch, silver_flow
 from ledgerlake.sources import TableStore, new_run_root, read_source
+from ledgerlake.sources.history_table import HistoryTable
 
 MERGE_AS_OF = dt.datetime(2025, 7, 1)
 SLICE_MARK = dt.datetime(2025, 3, 1)
@@ -143,7 +144,7 @@ def silver_transaction_history(spark: SparkSession, source_dir: str) -> DataFram
         change_time=run_time,
         columns=TRANSACTIONS.columns,
     )
-    return store.read("transactions_silver")
+    return HistoryTable(store, "transactions_silver").read()
 
 
 def silver_backlog_drain(spark: SparkSession, source_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -157,4 +158,4 @@ def silver_backlog_drain(spark: SparkSession, source_dir: str, batch_size: int =
         batch_size=batch_size,
         columns=BACKLOG_COLUMNS,
     )
-    return store.read("transactions_silver")
+    return HistoryTable(store, "transactions_silver").read()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans.silver import CUSTOMER_COLUMNS, CUSTOMERS, TRANSACTION_BUSINESS, TRANSACTIONS
 from ledgerlake.sources import TableStore, new_run_root
+from ledgerlake.sources.history_table import HistoryTable
 from ledgerlake.streaming import jobs as streams
 
 STREAM_SILVER_COLUMNS = TRANSACTION_BUSINESS + ["_ingestion_timestamp", "_record_hash"]
@@ -34,7 +35,7 @@ def stream_bronze_to_silver(spark: SparkSession, source_dir: str, max_files_per_
     streams.scd2_stream(
         spark, source, store, "transactions_silver", TRANSACTIONS, STREAM_SILVER_COLUMNS, f"{root}/_checkpoints/silver"
     ).awaitTermination()
-    return store.read("transactions_silver")
+    return HistoryTable(store, "transactions_silver").read()
 
 
 def stream_customer_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
@@ -45,7 +46,7 @@ def stream_customer_upsert(spark: SparkSession, source_dir: str, max_files_per_t
     streams.scd2_stream(
         spark, source, store, "customer_silver", CUSTOMERS, CUSTOMER_COLUMNS, f"{root}/_checkpoints/customers", initial=initial
     ).awaitTermination()
-    return store.read("customer_silver")
+    return HistoryTable(store, "customer_silver").read()
 
 
 def stream_completed_revenue(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:

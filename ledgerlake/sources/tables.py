@@ -60,6 +60,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Fully qualified paths matching a glob pattern (empty when none match)."""
+    fs, p = _fs_path(spark, pattern)
+    return [st.getPath().toString() for st in (fs.globStatus(p) or [])]
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     fs, p = _fs_path(spark, path)

@@ -29,6 +29,7 @@ from ledgerlake.operators.cleanse import EVENT_RULES, flag_quarantine, require_k
 from ledgerlake.operators.history import apply_changes, dedup_per_batch
 from ledgerlake.plans.silver import Feed
 from ledgerlake.sources.landing import CORRUPT, EVENT_SCHEMA, parse_lines, read_landing_stream
+from ledgerlake.sources.history_table import HistoryTable
 from ledgerlake.sources.tables import TableStore, is_directory
 
 COMPLETED = "completed"
@@ -91,21 +92,23 @@ def scd2_stream(
 
     Per delivery (ingestion timestamp) and key the row with the greatest
     record hash is the change; deliveries are applied in ingestion order,
-    each at its own ingestion time.  ``initial`` seeds the table.
+    each at its own ingestion time.  ``initial`` seeds the table.  The target
+    is a ``HistoryTable``: each merge reads only the open versions.
     """
-    if initial is not None and not store.exists(target):
-        store.replace(target, initial, version=0)
+    table = HistoryTable(store, target)
+    if initial is not None and not table.exists():
+        table.commit(initial, version=0)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if store.has_version(target, version):
+        if table.has_version(version):
             return
         reps = dedup_per_batch(require_keys(batch, feed.key), feed.key, ts_col, feed.ties)
         typed = reps.withColumns({c: f(F.col(c)) for c, f in feed.retype.items()})
         changes = typed.withColumn("_change_time", F.col(ts_col))
-        current = store.read(target) if store.exists(target) else None
+        current = table.current() if table.exists() else None
         merged = apply_changes(current, changes, feed.key, feed.tracked, ts_col, "_change_time", list(columns))
-        store.replace(target, merged, version=version)
+        table.commit(merged, version=version)
 
     return run_batches(source, merge, checkpoint, processing_time)
 

@@ -16,6 +16,7 @@ from ledgerlake.plans import bronze
 from ledgerlake.plans.silver import TRANSACTIONS
 from ledgerlake.plans.stream_jobs import STREAM_SILVER_COLUMNS
 from ledgerlake.sources import TableStore
+from ledgerlake.sources.history_table import HistoryTable
 from ledgerlake.streaming import jobs as streams
 
 
@@ -48,7 +49,7 @@ def _deliver(files, folder: str) -> None:
 
 def _silver(spark, source, store, checkpoint):
     streams.scd2_stream(spark, source, store, "silver", TRANSACTIONS, STREAM_SILVER_COLUMNS, checkpoint).awaitTermination()
-    return store.read("silver")
+    return HistoryTable(store, "silver").read()
 
 
 @pytest.fixture()
@@ -68,7 +69,7 @@ def test_many_micro_batches_equal_one(spark, small_dir, tmp_path, delivered):
     )
     many_store = TableStore(spark, str(tmp_path / "b"), False)
     many = _silver(spark, streams.table_stream(spark, folder, schema, max_files_per_trigger=1), many_store, str(tmp_path / "ck_b"))
-    assert many_store.committed_version("silver") == 4
+    assert HistoryTable(many_store, "silver").version() == 4
     assert rows(many.collect()) == rows(one.collect())
 
 
@@ -104,10 +105,10 @@ def test_replayed_batch_is_skipped(spark, small_dir, tmp_path, delivered):
     crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    versions = store.committed_version("silver")
+    versions = HistoryTable(store, "silver").version()
     again = rows(_silver(spark, streams.table_stream(spark, folder, schema, max_files_per_trigger=2), store, ck).collect())
     assert again == first
-    assert store.committed_version("silver") == versions
+    assert HistoryTable(store, "silver").version() == versions
 
 
 def test_completed_revenue_and_watermark_counts_do_not_depend_on_batching(spark, small_dir, tmp_path, delivered):
