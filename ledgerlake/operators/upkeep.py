@@ -106,7 +106,7 @@ def quantile_bucket(df: DataFrame, col: str, out: str, buckets: int = 256) -> Da
     Distinct values are ranked by a distributed running total of their
     counts; then only each bucket's smallest value - at most ``buckets - 1``
     boundaries, a bounded list - goes to the driver, and every row finds its
-    bucket by comparing against that short array, with no join.
+    bucket by a binary search compiled into the projection, with no join.
     """
     dtype = df.schema[col].dataType
     values = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_vn"))
@@ -118,13 +118,37 @@ def quantile_bucket(df: DataFrame, col: str, out: str, buckets: int = 256) -> Da
     starts = sorted(
         (r["_b"], r["_start"]) for r in cum.groupBy(bucket.alias("_b")).agg(F.min(col).alias("_start")).collect()
     )
-    bounds = F.array(*[F.lit(v).cast(dtype) for _, v in starts])
-    first_bucket = starts[0][0]
-    position = F.size(F.filter(bounds, lambda b: b <= F.col(col)))
-    # the i-th boundary (1-based) starts bucket starts[i-1][0]; buckets in between are empty
-    lookup = F.array(*[F.lit(b) for b, _ in starts])
-    assigned = F.when(position > 0, F.element_at(lookup, position)).otherwise(F.lit(first_bucket))
-    return df.withColumn(out, F.when(F.col(col).isNull(), F.lit(0)).otherwise(assigned).cast("int"))
+    return df.withColumn(out, F.when(F.col(col).isNull(), F.lit(0)).otherwise(_search(col, starts, dtype)).cast("int"))
+
+
+def _sql_literal(v, dtype: T.DataType) -> str:
+    """A SQL literal of ``v`` typed as ``dtype`` (the boundary values of quantile buckets)."""
+    if isinstance(dtype, T.IntegralType):
+        return f"CAST({int(v)} AS {dtype.simpleString()})"
+    if isinstance(dtype, T.TimestampNTZType):
+        return f"TIMESTAMP_NTZ '{v.isoformat(sep=' ')}'"
+    if isinstance(dtype, T.TimestampType):
+        return f"CAST(TIMESTAMP '{v.isoformat(sep=' ')}' AS TIMESTAMP)"
+    if isinstance(dtype, T.DateType):
+        return f"DATE '{v.isoformat()}'"
+    if isinstance(dtype, T.StringType):
+        return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"CAST('{v!r}' AS {dtype.simpleString()})" if isinstance(dtype, (T.FloatType, T.DoubleType)) else f"CAST('{v}' AS {dtype.simpleString()})"
+
+
+def _search(col: str, starts: list[tuple[int, object]], dtype: T.DataType) -> Column:
+    """Bucket of ``col`` from sorted ``(bucket, smallest value)`` pairs, as a balanced tree
+    of comparisons: about log2(len(starts)) compiled comparisons per row, parsed once."""
+    name = f"`{col}`"
+    lits = [_sql_literal(v, dtype) for _, v in starts]
+
+    def node(lo: int, hi: int) -> str:
+        if hi - lo == 1:
+            return str(starts[lo][0])
+        mid = (lo + hi) // 2
+        return f"CASE WHEN {name} < {lits[mid]} THEN {node(lo, mid)} ELSE {node(mid, hi)} END"
+
+    return F.expr(node(0, len(starts)))
 
 
 def interleave_bits(a: Column, b: Column, bits: int = 8) -> Column:

@@ -120,22 +120,22 @@ def silver_flow(
     change_time: dt.datetime | None = None,
     columns: list[str] | None = None,
     ts_col: str = "_ingestion_timestamp",
-    max_rounds: int | None = None,
+    max_slices: int | None = None,
     with_stats: bool = False,
 ) -> list[dict]:
     """Drain bronze rows newer than the target's mark into the type-2 table.
 
-    Each round takes the next slice (whole ingestion timestamps, about
+    Each step takes the next slice (whole ingestion timestamps, about
     ``batch_size`` rows; all newer rows when ``batch_size`` is None),
     deduplicates and retypes it, merges it at ``change_time`` (default: the
     slice's newest ingestion time) into the open versions of the
     ``HistoryTable`` ``target``, commits the next version and then the mark.
     Returns per-round merge counts when ``with_stats`` (one extra join per
-    round), else only each round's mark.
+    slice), else only each slice's mark.
     """
     mark_name = f"{target}__mark"
-    rounds = []
-    while max_rounds is None or len(rounds) < max_rounds:
+    slices = []
+    while max_slices is None or len(slices) < max_slices:
         mark = read_mark(store, mark_name)
         if batch_size is None:
             newest = bronze.filter(F.col(ts_col) > F.lit(mark).cast("timestamp_ntz")).agg(F.max(ts_col).alias("m")).first()
@@ -155,7 +155,7 @@ def silver_flow(
         table.commit(merge_batch(current, batch, feed, when, columns))
         save_mark(store, mark_name, cut)
         stats.update({"mark": cut})
-        rounds.append(stats)
+        slices.append(stats)
         if batch_size is None:
             break
-    return rounds
+    return slices
