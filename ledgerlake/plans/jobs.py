@@ -241,3 +241,8 @@ def merchant_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     shares, and the share of labelled transactions marked as fraud."""
     labels = marts.latest_labels(read_source(spark, source_dir, "fraud_features"))
     return marts.merchant_risk_summary(_txns(spark, source_dir), read_source(spark, source_dir, "merchants"), labels)
+
+
+def customer_segment_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers moved between CRM segments each month, from the type-2 history."""
+    return marts.segment_moves(read_source(spark, source_dir, "customer_silver"))

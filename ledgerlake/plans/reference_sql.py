@@ -847,3 +847,16 @@ SELECT risk_tier, country, CAST(merchants AS BIGINT) AS merchants, CAST(transact
        CAST(fraud AS DOUBLE) / NULLIF(CAST(labelled AS DOUBLE), 0) AS fraud_rate
 FROM g
 """
+
+CUSTOMER_SEGMENT_DRIFT_SQL = """
+WITH v AS (
+    SELECT strftime(_valid_from, '%Y-%m') AS change_month,
+           lag(segment) OVER (PARTITION BY customer_id ORDER BY _valid_from, _checksum) AS from_segment,
+           segment AS to_segment,
+           lag(_valid_from) OVER (PARTITION BY customer_id ORDER BY _valid_from, _checksum) IS NOT NULL AS has_prev
+    FROM customer_silver
+)
+SELECT change_month, from_segment, to_segment, CAST(count(*) AS BIGINT) AS customers
+FROM v WHERE has_prev AND from_segment IS DISTINCT FROM to_segment
+GROUP BY ALL
+"""
