@@ -115,15 +115,11 @@ def scd2_stream(
 
 # -- first completed sale per transaction, running totals per day --------------------------
 
-FIRST_COMPLETED = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("_ingestion_timestamp", T.TimestampNTZType()),
-        T.StructField("_record_hash", T.StringType()),
-        T.StructField("transaction_date", T.DateType()),
-        T.StructField("amount", T.DecimalType(18, 2)),
-    ]
-)
+
+def _progress(store: TableStore, name: str, version: int):
+    """The progress mark written by micro-batch ``version - 1`` (None before the first)."""
+    paths = store.committed_paths(name, below=version)
+    return store.spark.read.parquet(paths[-1]).first()["mark"] if paths else None
 
 
 def completed_revenue_stream(
@@ -132,44 +128,51 @@ def completed_revenue_stream(
     """Keep ``daily_completed`` (orders and amount per purchase day) up to date, each transaction once.
 
     A transaction counts at its first completed row in stream order (ties
-    within a delivery by the smallest record hash); the set of counted ids
-    is kept as one log version per micro-batch.
+    within a delivery by the smallest record hash).  That first row is a
+    keyed ``min_by`` aggregate held in the query's state store; in update
+    mode each micro-batch sees only the transactions it touched, and those
+    whose first row lies after the progress mark (the newest ingestion time
+    of earlier micro-batches) are new.  Work per micro-batch is proportional
+    to the micro-batch, not to the transactions seen so far.
     """
+    done = source.filter(
+        (F.col("status") == COMPLETED) & F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
+    )
+    firsts = done.groupBy("transaction_id").agg(
+        F.min_by(
+            F.struct("_ingestion_timestamp", "_record_hash", "transaction_date", "amount"),
+            F.struct("_ingestion_timestamp", "_record_hash"),
+        ).alias("r"),
+        F.max("_ingestion_timestamp").alias("_last_seen"),
+    )
 
     def step(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if not store.has_version("first_completed", version):
-            done = batch.filter(
-                (F.col("status") == COMPLETED) & F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
-            )
-            first = done.groupBy("transaction_id").agg(
-                F.min_by(
-                    F.struct("_ingestion_timestamp", "_record_hash", "transaction_date", "amount"),
-                    F.struct("_ingestion_timestamp", "_record_hash"),
-                ).alias("r")
-            ).select(
-                "transaction_id",
-                "r._ingestion_timestamp",
-                "r._record_hash",
-                F.to_date(parse_timestamp(F.col("r.transaction_date"))).alias("transaction_date"),
-                to_money(F.col("r.amount")).alias("amount"),
-            )
-            seen = _log_frame(store, "first_completed", FIRST_COMPLETED, below=version).select("transaction_id")
-            store.replace("first_completed", first.join(seen, "transaction_id", "left_anti"), version=version)
-        if not store.has_version("daily_completed", version):
-            new = spark.read.parquet(store.committed_paths("first_completed")[-1])
-            totals = new.groupBy("transaction_date").agg(
-                F.count(F.lit(1)).alias("completed_orders"), F.sum("amount").alias("completed_amount")
-            )
-            if store.exists("daily_completed"):
-                totals = store.read("daily_completed").unionByName(totals)
-            combined = totals.groupBy("transaction_date").agg(
-                F.sum("completed_orders").cast("bigint").alias("completed_orders"),
-                F.sum("completed_amount").cast("decimal(28,2)").alias("completed_amount"),
-            )
-            store.replace("daily_completed", combined, version=version)
+        if store.has_version("daily_completed", version):
+            return
+        mark = _progress(store, "completed_progress", version)
+        new = batch if mark is None else batch.filter(F.col("r._ingestion_timestamp") > F.lit(mark).cast("timestamp_ntz"))
+        totals = new.select(
+            F.to_date(parse_timestamp(F.col("r.transaction_date"))).alias("transaction_date"),
+            to_money(F.col("r.amount")).alias("amount"),
+        ).groupBy("transaction_date").agg(F.count(F.lit(1)).alias("completed_orders"), F.sum("amount").alias("completed_amount"))
+        if store.exists("daily_completed"):
+            totals = store.read("daily_completed").unionByName(totals)
+        combined = totals.groupBy("transaction_date").agg(
+            F.sum("completed_orders").cast("bigint").alias("completed_orders"),
+            F.sum("completed_amount").cast("decimal(28,2)").alias("completed_amount"),
+        )
+        newest = batch.agg(F.max("_last_seen").alias("m")).first()["m"]
+        marks = [m for m in (mark, newest) if m is not None]
+        store.replace(
+            "completed_progress",
+            spark.createDataFrame([(max(marks) if marks else None,)], "mark timestamp_ntz"),
+            files=1,
+            version=version,
+        )
+        store.replace("daily_completed", combined, version=version)
 
-    return run_batches(source, step, checkpoint, processing_time)
+    return run_batches(firsts, step, checkpoint, processing_time, output_mode="update")
 
 
 # -- event-time windows with a watermark ------------------------------------------------------
@@ -262,26 +265,49 @@ def event_dedup_stream(
 ) -> StreamingQuery:
     """Append each valid event id once: its first line in delivery order; later repeats are dropped.
 
-    The ids already written are the table itself (one version per
-    micro-batch), so a restart never emits an id twice.
+    Each id's first line (by file time, file path, line number) is a keyed
+    ``min_by`` aggregate in the query's state store.  In update mode a
+    micro-batch sees the ids it touched; those whose first line comes after
+    the progress mark (the last line order of earlier micro-batches) are
+    appended as this micro-batch's log version, so a restart never emits an
+    id twice and no micro-batch rescans the ids already written.
     """
     lines = read_landing_stream(spark, landing_root, max_files_per_trigger)
     valid = flag_quarantine(parse_lines(lines, EVENT_SCHEMA), EVENT_RULES, corrupt_col=CORRUPT).filter(~F.col("_quarantined"))
+    order = F.struct("file_modified_at", "file_path", "line_no")
+    firsts = valid.groupBy("id").agg(
+        F.min_by(F.struct("event_time", "amount", "status", "customer_id", "updated_at", "email", "file_path"), order).alias("r"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+    )
 
     def step(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if store.has_version("events_dedup", version):
             return
-        first = batch.groupBy("id").agg(
-            F.min_by(
-                F.struct("event_time", "amount", "status", "customer_id", "updated_at", "email", "file_path"),
-                F.struct("file_modified_at", "file_path", "line_no"),
-            ).alias("r")
-        ).select("id", "r.*").withColumnRenamed("file_path", "_source_file")
-        seen = _log_frame(store, "events_dedup", DEDUP_EVENT, below=version).select("id")
-        store.replace("events_dedup", first.join(seen, "id", "left_anti"), version=version)
-
-    return run_batches(valid, step, checkpoint, processing_time)
+        paths = store.committed_paths("dedup_progress", below=version)
+        mark = spark.read.parquet(paths[-1]).first() if paths else None
+        new = batch
+        if mark is not None:
+            bound = F.struct(
+                F.lit(mark["file_modified_at"]).cast("timestamp_ntz").alias("file_modified_at"),
+                F.lit(mark["file_path"]).alias("file_path"),
+                F.lit(mark["line_no"]).cast("int").alias("line_no"),
+            )
+            new = batch.filter(F.col("_first") > bound)
+        last = batch.agg(F.max("_last").alias("m")).first()["m"]
+        if mark is not None and (last is None or tuple(mark) > tuple(last)):
+            last = mark
+        progress = spark.createDataFrame([tuple(last)] if last is not None else [], "file_modified_at timestamp_ntz, file_path string, line_no int")
+        store.replace("dedup_progress", progress, files=1, version=version)
+        store.replace(
+            "events_dedup",
+            new.select("id", "r.event_time", "r.amount", "r.status", "r.customer_id", "r.updated_at", "r.email",
+                       F.col("r.file_path").alias("_source_file")),
+            version=version,
+        )
+
+    return run_batches(firsts, step, checkpoint, processing_time, output_mode="update")
 
 
 def read_log(store: TableStore, name: str, schema: T.StructType) -> DataFrame:

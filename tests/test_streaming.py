@@ -162,3 +162,22 @@ def test_bronze_restart_accepts_a_new_column_without_duplicates(spark, tmp_path)
     assert got == {"1": None, "2": "web"}
     assert bad.count() == 2
     assert {r["_source_file"] for r in good.collect()} == {"events/a.json", "events/b.json"}
+
+
+def test_event_dedup_keeps_the_first_line_across_micro_batches(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    # made-up event lines: id "a" repeats in a later file with a new status, "b" repeats within a file
+    first = [{"id": "a", "event_time": "t1", "amount": 1.0, "status": "pending"}, {"id": "b", "event_time": "t1", "amount": 2.0, "status": "x"},
+             {"id": "b", "event_time": "t1", "amount": 3.0, "status": "y"}]
+    second = [{"id": "a", "event_time": "t2", "amount": 1.0, "status": "completed"}, {"id": "c", "event_time": "t2", "amount": 4.0}, "junk"]
+    _write_lines(landing, "events/1.json", first)
+    time.sleep(0.05)
+    _write_lines(landing, "events/2.json", second)
+    store = TableStore(spark, str(tmp_path / "s"), register_in_catalog=False)
+    streams.event_dedup_stream(spark, landing, store, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    got = {r["id"]: (r["status"], r["amount"], r["_source_file"]) for r in streams.read_log(store, "events_dedup", streams.DEDUP_EVENT).collect()}
+    assert got == {"a": ("pending", 1.0, "events/1.json"), "b": ("x", 2.0, "events/1.json"), "c": (None, 4.0, "events/2.json")}
+    _write_lines(landing, "events/3.json", [{"id": "c", "event_time": "t3", "amount": 9.0}])
+    streams.event_dedup_stream(spark, landing, store, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    again = streams.read_log(store, "events_dedup", streams.DEDUP_EVENT)
+    assert again.count() == 3 and again.filter("id = 'c'").first()["amount"] == 4.0
