@@ -3,8 +3,8 @@
 Plain Parquet has no transaction log, and overwriting a path from a plan that
 reads the same path deletes the input before it is read.  So every replacing
 write goes to a fresh version folder ``<root>/<name>/v=<n>``; readers take the
-newest version whose ``_SUCCESS`` marker exists, and the catalog name is
-repointed at it.  Old versions are left in place: they are the table's
+newest version whose ``_SUCCESS`` marker exists, and the session's view of
+that name is repointed at it.  Old versions are left in place: they are the table's
 history and a crash mid-write never damages the version being read.
 
 The root folder is shared storage: by default the session's
@@ -159,6 +159,7 @@ class TableStore:
         files: int | None = None,
         version: int | None = None,
         rebalance: bool = False,
+        publish: bool = True,
     ) -> str:
         """Write ``df`` as the next version of ``name`` (or as ``version``) and repoint the name to it.
 
@@ -184,7 +185,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._publish(name, path)
+        if publish:
+            self._publish(name, path)
         return path
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -200,11 +202,14 @@ class TableStore:
         return loc
 
     def _publish(self, name: str, path: str) -> None:
+        """Point the session name ``name`` at ``path``.
+
+        A temporary view is repointed without touching any catalog table, so
+        a table of the same name elsewhere is never dropped or rewritten.
+        """
         if not self.register_in_catalog:
             return
-        ident = f"`{name}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {ident}")
-        self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{path}'")
+        self.spark.read.option("mergeSchema", "true").parquet(path).createOrReplaceTempView(name)
 
 
 def file_stats(spark: SparkSession, path: str) -> DataFrame:
