@@ -181,3 +181,19 @@ def test_event_dedup_keeps_the_first_line_across_micro_batches(spark, tmp_path):
     streams.event_dedup_stream(spark, landing, store, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
     again = streams.read_log(store, "events_dedup", streams.DEDUP_EVENT)
     assert again.count() == 3 and again.filter("id = 'c'").first()["amount"] == 4.0
+
+
+def test_quarantine_counts_survive_a_restart_without_double_counting(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    # made-up lines: one valid, one failing a rule, one corrupt
+    _write_lines(landing, "events/1.json", [{"id": "a", "event_time": "t", "amount": 1.0}, {"id": "", "event_time": "t", "amount": 1.0}, "{"])
+    store = TableStore(spark, str(tmp_path / "s"), register_in_catalog=False)
+    ck = str(tmp_path / "ck")
+    streams.quarantine_counts_stream(spark, landing, store, ck, max_files_per_trigger=1).awaitTermination()
+    time.sleep(0.05)
+    _write_lines(landing, "events/2.json", [{"id": "b", "event_time": "t", "amount": 2.0}])
+    streams.quarantine_counts_stream(spark, landing, store, ck, max_files_per_trigger=1).awaitTermination()
+    rows_ = store.read("quarantine_counts").collect()
+    assert len(rows_) == 1
+    r = rows_[0]
+    assert (r["lines"], r["valid_lines"], r["quarantined_lines"], r["corrupt_lines"]) == (4, 2, 2, 1)
