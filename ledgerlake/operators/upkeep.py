@@ -78,17 +78,30 @@ def scan_bytes(df: DataFrame) -> int:
 
 
 def compact_table(
-    store: TableStore, name: str, source_location: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+    store: TableStore,
+    name: str,
+    source_location: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    force: bool = True,
 ) -> DataFrame:
     """Rewrite a table into about ``size / target_bytes`` files as the next version of ``name``.
 
     The source is the table's current version, or ``source_location``; it is
-    only read.  Returns one report row with rows, files and bytes before and after.
+    only read.  With ``force=False`` a table that already has no more files
+    than the target is left as it is.  Returns one report row with rows,
+    files and bytes before and after.
     """
     spark = store.spark
     before_loc = source_location or store.location(name)
     before = file_stats(spark, before_loc).first()
     n = target_files(before["size_in_bytes"], target_bytes)
+    if not force and before["num_files"] <= n and source_location is None:
+        after = before
+        return spark.createDataFrame(
+            [(name, before["rows"], after["rows"], before["num_files"], after["num_files"], before["size_in_bytes"], after["size_in_bytes"])],
+            "table_name string, rows_before bigint, rows_after bigint, files_before bigint, files_after bigint, "
+            "bytes_before bigint, bytes_after bigint",
+        )
     after_loc = store.replace(name, spark.read.parquet(before_loc).repartition(n))
     after = file_stats(spark, after_loc).first()
     return spark.createDataFrame(

@@ -37,7 +37,7 @@ def gold_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     out = marts.daily_revenue(_txns(spark, source_dir))
     store = TableStore(spark, new_run_root(spark, "gold"))
     store.replace("daily_revenue_summary", out, rebalance=True)
-    compact_table(store, "daily_revenue_summary")
+    compact_table(store, "daily_revenue_summary", force=False)
     return store.read("daily_revenue_summary")
 
 

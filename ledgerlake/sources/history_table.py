@@ -44,7 +44,7 @@ class HistoryTable:
     def current(self) -> DataFrame:
         """The open versions of the newest table version (reads one partition)."""
         latest = self.store.committed_paths(self.name)[-1]
-        df = self.spark.read.option("mergeSchema", "true").parquet(latest)
+        df = self.spark.read.parquet(latest)
         # partition values come back as text; the filter still prunes to one folder
         flag = F.col("_is_current").cast("boolean")
         return self._ordered(df.filter(flag).withColumn("_is_current", flag))
@@ -71,6 +71,8 @@ class HistoryTable:
             version = 0 if current is None else current + 1
         if not self.has_version(version):
             self.store.replace(self.name, merged, partition_by=["_is_current"], version=version, publish=False)
-        if self.store.register_in_catalog:
-            self.read().createOrReplaceTempView(self.name)
         return version
+
+    def publish(self) -> None:
+        """Point the session view ``name`` at the whole history of the newest version."""
+        self.read().createOrReplaceTempView(self.name)

@@ -149,7 +149,8 @@ class TableStore:
         loc = self.location(name)
         if loc is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
-        return self.spark.read.option("mergeSchema", "true").parquet(loc)
+        # one version folder is written by one job, so its files share one schema
+        return self.spark.read.parquet(loc)
 
     def replace(
         self,
@@ -186,7 +187,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         if publish:
-            self._publish(name, path)
+            self._publish(name, path, df.schema)
         return path
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
@@ -198,10 +199,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(loc)
-        self._publish(name, loc)
+        self._publish(name, loc, df.schema)
         return loc
 
-    def _publish(self, name: str, path: str) -> None:
+    def _publish(self, name: str, path: str, schema) -> None:
         """Point the session name ``name`` at ``path``.
 
         A temporary view is repointed without touching any catalog table, so
@@ -209,7 +210,7 @@ class TableStore:
         """
         if not self.register_in_catalog:
             return
-        self.spark.read.option("mergeSchema", "true").parquet(path).createOrReplaceTempView(name)
+        self.spark.read.schema(schema).parquet(path).createOrReplaceTempView(name)
 
 
 def file_stats(spark: SparkSession, path: str) -> DataFrame:
