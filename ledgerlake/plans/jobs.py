@@ -166,19 +166,23 @@ def quality_report_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def not_null_check(spark: SparkSession, source_dir: str, mostly: float = 0.99) -> DataFrame:
+    """Share of non-NULL values in every bronze transaction column against the 99% target."""
     return quality.not_null_report(read_source(spark, source_dir, "txn_bronze"), mostly)
 
 
 def range_check(spark: SparkSession, source_dir: str, min_value: float = 0, max_value: float = 1_000_000) -> DataFrame:
+    """Bronze transaction amounts within inclusive bounds; NULLs skipped."""
     return quality.range_report(read_source(spark, source_dir, "txn_bronze"), "amount", min_value, max_value)
 
 
 def uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids of the current customer versions are unique; every row of a repeat counts."""
     current = read_source(spark, source_dir, "customer_silver").filter(F.col("_is_current"))
     return quality.uniqueness_report(current, "customer_id")
 
 
 def unique_ratio_check(spark: SparkSession, source_dir: str, min_value: float = 0.99) -> DataFrame:
+    """Distinct transaction ids make up at least ``min_value`` of the non-NULL ids."""
     return quality.unique_ratio_report(read_source(spark, source_dir, "txn_bronze"), "transaction_id", min_value)
 
 
@@ -186,15 +190,18 @@ ROW_COUNT_TABLES = ["landing_events", "txn_bronze", "customer_bronze", "customer
 
 
 def row_count_check(spark: SparkSession, source_dir: str, min_value: int = 1, max_value: int = 100_000_000) -> DataFrame:
+    """Each platform table's size within inclusive bounds."""
     tables = [(t, read_source(spark, source_dir, t)) for t in ROW_COUNT_TABLES]
     return quality.row_count_report(tables, min_value, max_value)
 
 
 def email_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer e-mails must match the e-mail pattern in full."""
     return quality.format_report(read_source(spark, source_dir, "customer_bronze"), "email", EMAIL_PATTERN)
 
 
 def id_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids in bronze and in the feature table follow their documented format."""
     return quality.id_format_report(
         [
             ("txn_bronze", read_source(spark, source_dir, "txn_bronze"), "transaction_id", TRANSACTION_ID_PATTERN),
@@ -204,10 +211,12 @@ def id_format_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_exists_check(spark: SparkSession, source_dir: str, table: str = "txn_bronze") -> DataFrame:
+    """The columns a table is expected to have are present; reads no rows."""
     return quality.column_exists_report(spark, read_source(spark, source_dir, table), EXPECTED_COLUMNS[table])
 
 
 def schema_contract_check(spark: SparkSession, source_dir: str, contract: str = "txn_bronze") -> DataFrame:
+    """A table against its declared columns: missing columns, wrong types, values that fail to convert."""
     if contract not in SCHEMA_CONTRACTS:
         raise ValueError(f"unknown schema contract {contract!r}")
     return quality.schema_contract_report(read_source(spark, source_dir, contract), SCHEMA_CONTRACTS[contract])
@@ -224,15 +233,18 @@ FRESHNESS_COLUMNS = [
 def freshness_sla_check(
     spark: SparkSession, source_dir: str, as_of: dt.datetime = FRESHNESS_AS_OF, max_lag_minutes: int = 60
 ) -> DataFrame:
+    """Each feed's newest timestamp no older than the allowed lag at ``as_of``."""
     checks = [(t, read_source(spark, source_dir, t), c) for t, c in FRESHNESS_COLUMNS]
     return quality.freshness_report(checks, as_of, max_lag_minutes)
 
 
 def numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide numeric profile of bronze transactions with exact percentiles."""
     return quality.profile(read_source(spark, source_dir, "txn_bronze"), "txn_bronze", exact=True)
 
 
 def profile_approx_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide numeric profile of bronze transactions with approximate percentiles, for very large tables."""
     return quality.profile(read_source(spark, source_dir, "txn_bronze"), "txn_bronze", exact=False)
 
 
