@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import marts, quality
-from ledgerlake.operators.cleanse import require_keys, standardize_types
+from ledgerlake.operators.cleanse import standardize_types
 from ledgerlake.operators.history import dedup_latest
 from ledgerlake.operators.upkeep import compact_table
 from ledgerlake.sources import TableStore, new_run_root, read_source
@@ -122,8 +122,11 @@ EXPECTED_COLUMNS = {
 
 
 def checked_transactions(bronze: DataFrame) -> DataFrame:
-    """Current transactions as the silver table types them (timestamps, decimals)."""
-    cur = dedup_latest(require_keys(bronze, ["transaction_id"], ts_col=None), ["transaction_id"])
+    """The newest bronze row per transaction id, typed as silver types it (timestamps, decimals).
+
+    Keyless rows are kept, so the suite's key checks can see them.
+    """
+    cur = dedup_latest(bronze, ["transaction_id"])
     return standardize_types(cur, timestamp_cols=["transaction_date", "updated_at"], money_cols=["amount"], email_cols=[])
 
 

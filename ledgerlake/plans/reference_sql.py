@@ -860,3 +860,40 @@ SELECT change_month, from_segment, to_segment, CAST(count(*) AS BIGINT) AS custo
 FROM v WHERE has_prev AND from_segment IS DISTINCT FROM to_segment
 GROUP BY ALL
 """
+
+# The eight silver checks on the newest bronze row per transaction id.
+SILVER_QUALITY_GATE_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY transaction_id ORDER BY _ingestion_timestamp DESC NULLS LAST, _record_hash DESC NULLS LAST) AS rn
+    FROM txn_bronze
+), t AS (
+    SELECT transaction_id, try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS transaction_date,
+           TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount
+    FROM ranked WHERE rn = 1
+), s AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE transaction_id IS NULL) AS id_nulls,
+           count(*) FILTER (WHERE transaction_date IS NULL) AS date_nulls,
+           count(*) FILTER (WHERE amount IS NOT NULL AND (amount < 0 OR amount > 1000000)) AS oob,
+           count(transaction_id) AS nn, count(DISTINCT transaction_id) AS nd
+    FROM t
+), d AS (
+    SELECT coalesce(sum(c), 0) AS rep FROM (
+        SELECT transaction_id, count(*) AS c FROM t WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+), checks AS (
+    SELECT 1 AS check_no, 'exists' AS expectation, 'transaction_id' AS "column", true AS success, n AS element_count,
+           NULL AS unexpected_count, NULL AS observed_value FROM s
+    UNION ALL SELECT 2, 'not_null', 'transaction_id', id_nulls = 0, n, id_nulls, NULL FROM s
+    UNION ALL SELECT 3, 'unique', 'transaction_id', rep = 0, n, rep, NULL FROM s, d
+    UNION ALL SELECT 4, 'exists', 'transaction_date', true, n, NULL, NULL FROM s
+    UNION ALL SELECT 5, 'not_null', 'transaction_date', date_nulls = 0, n, date_nulls, NULL FROM s
+    UNION ALL SELECT 6, 'between', 'amount', oob = 0, n, oob, NULL FROM s
+    UNION ALL SELECT 7, 'row_count', NULL, n BETWEEN 1 AND 100000000, n, NULL, CAST(n AS DOUBLE) FROM s
+    UNION ALL SELECT 8, 'unique_ratio', 'transaction_id',
+                     coalesce(CAST(nd AS DOUBLE) / NULLIF(CAST(nn AS DOUBLE), 0) >= 0.99, false), n, NULL,
+                     CAST(nd AS DOUBLE) / NULLIF(CAST(nn AS DOUBLE), 0) FROM s
+)
+SELECT CAST(check_no AS INTEGER) AS check_no, expectation, "column", success, CAST(element_count AS BIGINT) AS element_count,
+       CAST(unexpected_count AS BIGINT) AS unexpected_count, CAST(observed_value AS DOUBLE) AS observed_value
+FROM checks
+"""
