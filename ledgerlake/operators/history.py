@@ -35,14 +35,11 @@ SCD2_COLUMNS = ["_valid_from", "_valid_to", "_is_current", "_checksum"]
 
 def high_water_mark(df: DataFrame, ts_col: str = "_ingestion_timestamp") -> DataFrame:
     """One row: ``mark`` = newest ``ts_col`` (1970-01-01 when empty) and ``rows_at_mark``."""
-    newest = df.agg(F.max(ts_col).alias("_newest"))
-    at_mark = df.groupBy(ts_col).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        newest.join(at_mark, newest["_newest"] == at_mark[ts_col], "left")
-        .select(
-            F.coalesce(F.col("_newest"), F.lit(EPOCH).cast("timestamp_ntz")).alias("mark"),
-            F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("rows_at_mark"),
-        )
+    # one scan: count rows per timestamp (map-side), then take the newest timestamp's count
+    per_time = df.filter(F.col(ts_col).isNotNull()).groupBy(ts_col).agg(F.count(F.lit(1)).alias("_n"))
+    return per_time.agg(
+        F.coalesce(F.max(ts_col), F.lit(EPOCH).cast("timestamp_ntz")).alias("mark"),
+        F.coalesce(F.max_by("_n", ts_col), F.lit(0)).cast("bigint").alias("rows_at_mark"),
     )
 
 
