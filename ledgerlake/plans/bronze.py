@@ -79,20 +79,31 @@ class BronzeQueries:
 
 
 def resolve_schema(store: TableStore, name: str, landing_root: str, declared: T.StructType | None) -> T.StructType:
-    """The declared schema plus any columns the landing files add; saved for the next run."""
+    """The declared schema plus any columns the landing files add; saved for the next run.
+
+    Only files modified after the newest file of the previous run are read
+    for inference, so each run's inference work grows with the new files,
+    not with the whole landing history.
+    """
     spark = store.spark
     key = f"{name}_schema"
-    stored = None
+    stored, seen_until = None, None
     if store.exists(key):
         row = store.read(key).first()
         stored = T.StructType.fromJson(json.loads(row["schema_json"]))
-    inferred_rows = [
-        (r["column_name"], r["data_type"])
-        for r in infer_line_schema(read_landing_batch(spark, landing_root)).orderBy("first_seen_at", "column_name").collect()
-    ]
+        seen_until = row["files_until"]
+    lines = read_landing_batch(spark, landing_root, modified_after=seen_until)
+    inferred = infer_line_schema(lines).orderBy("first_seen_at", "column_name").collect()
+    inferred_rows = [(r["column_name"], r["data_type"]) for r in inferred]
+    newest = lines.agg(F.max("file_modified_at").alias("m")).first()["m"] if inferred else None
     evolved = evolve_schema(evolve_schema(stored, declared) if declared else stored, schema_from_inference(inferred_rows))
-    if stored is None or evolved != stored:
-        store.replace(key, spark.createDataFrame([(evolved.json(),)], "schema_json string"), files=1)
+    until = max([t for t in (seen_until, newest) if t is not None], default=None)
+    if stored is None or evolved != stored or until != seen_until:
+        store.replace(
+            key,
+            spark.createDataFrame([(evolved.json(), until)], "schema_json string, files_until timestamp_ntz"),
+            files=1,
+        )
     return evolved
 
 

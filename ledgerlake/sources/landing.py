@@ -145,11 +145,16 @@ def file_stream(
     return reader.load(path).withColumn("_source_file", F.col("_metadata.file_path"))
 
 
-def read_landing_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The same rows as ``read_landing_stream``, read once in batch."""
-    files = (
-        spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(root)
-    ).withColumns(_file_columns(root))
+def read_landing_batch(spark: SparkSession, root: str, modified_after=None) -> DataFrame:
+    """The same rows as ``read_landing_stream``, read once in batch.
+
+    ``modified_after`` keeps only files modified at or after that instant; the
+    condition is on file metadata, so older files are skipped unread.
+    """
+    files = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(root)
+    if modified_after is not None:
+        files = files.filter(F.col("_metadata.file_modification_time") >= F.lit(modified_after))
+    files = files.withColumns(_file_columns(root))
     return split_lines(files).select("file_path", "file_modified_at", "line_no", "payload")
 
 
