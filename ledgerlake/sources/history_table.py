@@ -49,15 +49,33 @@ class HistoryTable:
         flag = F.col("_is_current").cast("boolean")
         return self._ordered(df.filter(flag).withColumn("_is_current", flag))
 
+    @property
+    def _base(self) -> str:
+        return f"{self.name}__base"
+
     def read(self) -> DataFrame:
-        """The whole history at the newest version: all closed versions and the open set."""
+        """The whole history at the newest version: all closed versions and the open set.
+
+        Closed rows come from the newest compacted base (if any) plus the
+        closed partitions of the versions written after it.
+        """
         paths = self.store.committed_paths(self.name)
-        latest = paths[-1]
-        committed = {p.rstrip("/").split("/")[-1] for p in paths}
+        newest = int(paths[-1].rstrip("/").split("/")[-1].split("=")[1].split(".")[0])
+        base_version = self.store.committed_version(self._base)
+        if base_version is not None and base_version > newest:
+            base_version = None
+        start = -1 if base_version is None else base_version
+        committed = {
+            p.rstrip("/").split("/")[-1] for p in paths
+            if int(p.rstrip("/").split("/")[-1].split("=")[1].split(".")[0]) > start
+        }
         closed_dirs = [
             d for d in glob_paths(self.spark, f"{self.store.table_dir(self.name)}/v=*/_is_current=false")
             if d.rstrip("/").split("/")[-2] in committed
         ]
+        if base_version is not None:
+            base_dir = [p for p in self.store.committed_paths(self._base) if p.rstrip("/").endswith(f"v={base_version:06d}") or f"/v={base_version:06d}." in p][-1]
+            closed_dirs = glob_paths(self.spark, f"{base_dir}/_is_current=false") + closed_dirs
         open_rows = self.current()
         if not closed_dirs:
             return open_rows
@@ -73,6 +91,21 @@ class HistoryTable:
             self.store.replace(self.name, merged, partition_by=["_is_current"], version=version, publish=False)
         return version
 
+    def compact(self) -> int | None:
+        """Write every closed version up to the newest version as one base copy.
+
+        Later reads start from the base instead of listing and reading one
+        closed partition per version.  Nothing is removed; the base is an
+        extra copy, written to a new folder and counted once committed.
+        """
+        version = self.version()
+        if version is None:
+            return None
+        if self.store.committed_version(self._base) != version:
+            closed = self.read().filter(~F.col("_is_current"))
+            self.store.replace(self._base, closed, partition_by=["_is_current"], version=version, publish=False)
+        return version
+
     def publish(self) -> None:
         """Point the session view ``name`` at the whole history of the newest version."""
         self.read().createOrReplaceTempView(self.name)

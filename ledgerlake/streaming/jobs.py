@@ -87,13 +87,15 @@ def scd2_stream(
     initial: DataFrame | None = None,
     ts_col: str = "_ingestion_timestamp",
     processing_time: str | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Merge each micro-batch of a bronze stream into a type-2 table.
 
     Per delivery (ingestion timestamp) and key the row with the greatest
     record hash is the change; deliveries are applied in ingestion order,
     each at its own ingestion time.  ``initial`` seeds the table.  The target
-    is a ``HistoryTable``: each merge reads only the open versions.
+    is a ``HistoryTable``: each merge reads only the open versions, and every
+    ``compact_every`` merges the closed versions are folded into one base copy.
     """
     table = HistoryTable(store, target)
     if initial is not None and not table.exists():
@@ -109,6 +111,8 @@ def scd2_stream(
         current = table.current() if table.exists() else None
         merged = apply_changes(current, changes, feed.key, feed.tracked, ts_col, "_change_time", list(columns))
         table.commit(merged, version=version)
+        if compact_every and version % compact_every == 0:
+            table.compact()
 
     return run_batches(source, merge, checkpoint, processing_time)
 

@@ -103,3 +103,32 @@ def test_open_versions_read_only_their_partition(spark, small_dir, tmp_path):
     assert "PartitionFilters: [" in plan and "_is_current" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     whole = table.read()
     assert whole.count() == spark.read.parquet(f"{small_dir}/customer_silver.parquet").count()
+
+
+def test_compacted_history_reads_the_same(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path / "h"), register_in_catalog=False)
+    table = HistoryTable(store, "customers")
+    seed = spark.read.parquet(f"{small_dir}/customer_silver.parquet")
+    table.commit(seed)
+    changes = spark.createDataFrame(
+        [(r["customer_id"], "moved", i, T0 + dt.timedelta(days=i)) for i, r in enumerate(seed.filter("_is_current").limit(3).collect())],
+        "customer_id long, region string, _batch int, _t timestamp_ntz",
+    )
+    before_compact = None
+    for step in range(2):
+        current = table.current()
+        business = [c for c in current.columns if c not in ("region", "_valid_from", "_valid_to", "_is_current", "_checksum")]
+        batch = (
+            current.select(*business)
+            .dropDuplicates(["customer_id"])
+            .join(changes.filter(F.col("_batch") == step), "customer_id")
+        )
+        merged = history.apply_changes(current, batch, ["customer_id"], ["full_name", "email", "region", "segment"], "_batch", "_t")
+        table.commit(merged)
+        if step == 0:
+            table.compact()
+            before_compact = rows(table.read().collect())
+    whole = rows(table.read().collect())
+    assert len(whole) == seed.count() + 2
+    assert table.version() == 2 and store.committed_version("customers__base") == 1
+    assert before_compact is not None and len(before_compact) == seed.count() + 1
