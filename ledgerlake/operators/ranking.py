@@ -24,12 +24,6 @@ _PID = "_range_slice"
 _W = "_range_weight"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def running_total(
     df: DataFrame,
     order: Sequence[Column],
@@ -42,12 +36,11 @@ def running_total(
     With no weight each row counts one, so ``out`` is the 1-based rank.
     """
     w = weight if weight is not None else F.lit(1).cast("bigint")
-    sliced = (
-        df.withColumn(_W, w)
-        .repartitionByRange(_partitions(df, partitions), *order)
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    weighted = df.withColumn(_W, w)
+    # without a fixed count, adaptive execution merges neighbouring ranges to a sensible size;
+    # merged partitions stay in key order, so partition ids still follow the sort
+    ranged = weighted.repartitionByRange(partitions, *order) if partitions else weighted.repartitionByRange(*order)
+    sliced = ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
     totals = sliced.groupBy(_PID).agg(F.sum(_W).alias("_slice_total"))
     offsets = totals.withColumn(
         "_slice_offset",
