@@ -197,3 +197,24 @@ def test_quarantine_counts_survive_a_restart_without_double_counting(spark, tmp_
     assert len(rows_) == 1
     r = rows_[0]
     assert (r["lines"], r["valid_lines"], r["quarantined_lines"], r["corrupt_lines"]) == (4, 2, 2, 1)
+
+
+def test_file_stream_reads_any_format_with_its_source_file(spark, tmp_path):
+    from ledgerlake.sources.landing import file_stream
+
+    folder = tmp_path / "csv" / "day=1"
+    folder.mkdir(parents=True)
+    # made-up delivery files in CSV
+    (folder / "a.csv").write_text("id,amount\n1,2.5\n2,3.0\n", encoding="utf-8")
+    (folder / "b.csv").write_text("id,amount\n3,4.0\n", encoding="utf-8")
+    seen = []
+    stream = file_stream(spark, str(tmp_path / "csv"), fmt="csv", options={"header": "true"}, max_files_per_trigger=1)
+    query = (
+        stream.writeStream.foreachBatch(lambda b, i: seen.extend(b.select("id", "_source_file").collect()))
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert sorted(r["id"] for r in seen) == ["1", "2", "3"]
+    assert {r["_source_file"].rsplit("/", 1)[-1] for r in seen} == {"a.csv", "b.csv"}
