@@ -128,15 +128,20 @@ def _with_surroundings(spans: Column, text: Column) -> Column:
     return F.transform(spans, around)
 
 
+def _if_hinted(text: Column, spans: Column) -> Column:
+    """Spare the patterns the texts without a digit or an at sign, which have no spans of any kind."""
+    return F.when(text.rlike("[0-9@]"), spans).otherwise(F.array().cast(SPAN))
+
+
 def base_spans(text: Column) -> Column:
     """The certain spans: matches of the four base kinds that pass their check."""
-    return F.concat(*[_checked(text, k, True) for k in range(len(BASE_KINDS))])
+    return _if_hinted(text, F.concat(*[_checked(text, k, True) for k in range(len(BASE_KINDS))]))
 
 
 def other_spans(text: Column) -> Column:
     """The uncertain spans: matches that fail their check, and tokens that look like keys."""
     failing = [F.filter(_checked(text, k, False), lambda s: F.length(_digits(s.value)) >= 9) for k in range(len(BASE_KINDS)) if KINDS[k] != "email"]
-    return _with_surroundings(F.concat(*failing, _proposed(text, KINDS.index("key"))), text)
+    return _if_hinted(text, _with_surroundings(F.concat(*failing, _proposed(text, KINDS.index("key"))), text))
 
 
 def _by_kind(kind: Column, tests: list[Column]) -> Column:
