@@ -23,9 +23,13 @@ from ledgerlake.llm.common import numbered, saved
 
 WORD = re.compile(r"[^ \t-\r]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
+LONE_SYMBOL = re.compile(r"(?<![^ \t-\r])[#*$%&|<>]+(?![^ \t-\r])")
 MARK = re.compile(r"[^\w\s]")
 GOOD, BAD, ABSTAIN = 1, 0, 2
 
+#: The most that a rule may vote bad on good documents.
+FALSE_ALARMS = 0.005
+
 #: Each rule compares a share with two bounds: bad from the one on, good up to the other, else it abstains.
 RULES = {
     "repeated_windows": (0.3, 0.1),
@@ -34,7 +38,7 @@ RULES = {
     "symbols_per_word": (0.1, 0.02),
     "marks_per_word": (0.8, 0.4),
     "capitals": (0.4, 0.2),
-    "few_words": (0.5, 0.25),
+    "lone_symbols": (0.15, 0.05),
 }
 
 
@@ -59,6 +63,7 @@ def text_statistics(text: str) -> dict[str, int]:
         "n_repeat_words": repeated,
         "n_lines": len(lines),
         "n_same_neighbours": sum(map(str.__eq__, words, words[1:])),
+        "n_lone_symbols": len(LONE_SYMBOL.findall(text)),
         "n_marks": len(MARK.findall(text)),
         "n_capitals": sum(map(str.isupper, text)) if not text.islower() else 0,
     }
@@ -70,11 +75,11 @@ def rule_votes(s: dict[str, int]) -> list[int]:
     shares = {
         "repeated_windows": s["n_repeat_words"] / n,
         "repeated_neighbours": s["n_same_neighbours"] / n,
-        "repeated_lines": s["n_dup_lines"] / max(1, s["n_lines"]),
+        "repeated_lines": s["n_dup_lines"] / max(5, s["n_lines"]),  # a few lines say little
         "symbols_per_word": s["n_symbols"] / n,
         "marks_per_word": s["n_marks"] / n,
         "capitals": s["n_capitals"] / max(1, s["word_chars"]),
-        "few_words": 25 / n,
+        "lone_symbols": s["n_lone_symbols"] / n,
     }
     return [BAD if shares[r] > bad else GOOD if shares[r] <= good else ABSTAIN for r, (bad, good) in RULES.items()]
 
@@ -98,28 +103,28 @@ def document_votes(docs: DataFrame) -> DataFrame:
 def quality_posteriors(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
     """Expectation-maximisation: the probability of good quality for each vote pattern.
 
-    It starts from the belief that most documents are good and that rules vote
-    bad far more often on bad ones.
+    For each rule it estimates how often the rule votes bad on good and on bad
+    documents, given that it votes.  Rules are written to be right about what
+    they object to, so false alarms stay under ``FALSE_ALARMS``; without that
+    bound the two groups found could differ in something else than quality.
     """
-    start = {GOOD: (0.8, 0.05, 0.15), BAD: (0.4, 0.4, 0.2)}  # chances to vote good, bad, abstain by true quality
-    order = (GOOD, BAD, ABSTAIN)
-    chances = {q: [dict(zip(order, start[q])) for _ in RULES] for q in (GOOD, BAD)}
+    false_alarms, hits = [FALSE_ALARMS] * len(RULES), [0.3] * len(RULES)
     share = 0.8
     found: dict[str, float] = {}
     for _ in range(rounds):
         for pattern in counts:
             good, bad = share, 1 - share
-            for i, vote in enumerate(map(int, pattern)):
-                good, bad = good * chances[GOOD][i][vote], bad * chances[BAD][i][vote]
+            for vote, wrong, hit in zip(map(int, pattern), false_alarms, hits):
+                if vote != ABSTAIN:
+                    good, bad = good * (wrong if vote == BAD else 1 - wrong), bad * (hit if vote == BAD else 1 - hit)
             found[pattern] = good / (good + bad)
-        n_good = sum(found[p] * n for p, n in counts.items())
-        n_bad = sum(counts.values()) - n_good
-        share = (n_good + 8) / (n_good + n_bad + 10)
-        for quality, total in ((GOOD, n_good), (BAD, n_bad)):
-            for i in range(len(RULES)):
-                for vote, first in zip(order, start[quality]):
-                    seen = sum((found[p] if quality == GOOD else 1 - found[p]) * n for p, n in counts.items() if int(p[i]) == vote)
-                    chances[quality][i][vote] = (seen + 10 * first) / (total + 10)
+        total = sum(counts.values())
+        share = (8 + sum(found[p] * n for p, n in counts.items())) / (10 + total)
+        for i in range(len(RULES)):
+            good = {v: sum(found[p] * n for p, n in counts.items() if p[i] == str(v)) for v in (GOOD, BAD)}
+            bad = {v: sum((1 - found[p]) * n for p, n in counts.items() if p[i] == str(v)) for v in (GOOD, BAD)}
+            false_alarms[i] = min(FALSE_ALARMS, (good[BAD] + 0.01) / (good[GOOD] + good[BAD] + 10))
+            hits[i] = min(0.95, max(0.05, (bad[BAD] + 3) / (bad[GOOD] + bad[BAD] + 10)))
     return found
 
 

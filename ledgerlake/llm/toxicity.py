@@ -94,12 +94,16 @@ def corpus_stem_counts(texts: DataFrame) -> DataFrame:
 
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
-    """``text, toxic`` of the labelled documents, thinned by a hash of the id to about ``most``."""
+    """``text, toxic`` of the labelled documents, thinned by a hash of the id to about ``most``; near copies count once."""
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     n = known.count()
     if n > most:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(most / n * (1 << 30))))
-    return texts.join(known, "doc_id").select("text", "toxic")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
+    named = texts.join(known, "doc_id").select("text", "toxic", words.alias("words"))
+    # near copies mostly share their least run of three words: one of them is enough, or their topic would look toxic
+    family = F.array_min(F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))))
+    return named.withColumn("family", F.coalesce(family, F.lit(0))).dropDuplicates(["family", "toxic"]).select("text", "toxic")
 
 
 def fit_toxicity(texts: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> ToxicityModel:
