@@ -11,17 +11,19 @@ from ledgerlake.llm.common import saved
 def components(links: DataFrame) -> DataFrame:
     """``node, label`` for each node of the links ``(a, b)``; the label is the component's smallest node.
 
-    In each round every node joins its smallest neighbour and the links are
-    drawn anew between the joined nodes, until none is left.  Components
-    shrink by a constant factor each round, so the rounds grow with the
-    logarithm of the largest one.  All steps are joins and aggregates that
-    combine before they shuffle; a node with very many links is split.
+    In each round every node joins the neighbour, or itself, that comes first
+    in a random order of the nodes, and the links are drawn anew between the
+    joined nodes, until none is left.  The order is new each round, so a long
+    chain shrinks by a constant factor like any other component.  All steps
+    are joins and aggregates; a node with very many links is split.
     """
-    edges = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
-    labels = None
+    edges = saved(links.where("a != b").select("a", "b").distinct())
+    labels, turn = None, 0
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = saved(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to")))
+        place = F.xxhash64("b", F.lit(turn))
+        first = both.groupBy("a").agg(F.min(F.struct(place.alias("place"), "b")).alias("x"))
+        step = saved(first.select(F.col("a").alias("node"), F.when(F.col("x.place") < F.xxhash64("a", F.lit(turn)), F.col("x.b")).otherwise(F.col("a")).alias("to")))
         if labels is None:
             labels = step.select("node", F.col("to").alias("label"))
         else:
@@ -29,7 +31,9 @@ def components(links: DataFrame) -> DataFrame:
             labels = saved(labels.join(moved, "label", "left").select("node", F.coalesce("to", "label").alias("label")))
         near = edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
         far = near.join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
-        edges = saved(far.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a < b").distinct())
+        edges = saved(far.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        turn += 1
     if labels is None:
         return links.select(F.col("a").alias("node"), F.col("a").alias("label")).limit(0)
-    return labels
+    smallest = saved(labels.groupBy("label").agg(F.min("node").alias("smallest")))
+    return saved(labels.join(smallest, "label").select("node", F.col("smallest").alias("label")))
