@@ -75,7 +75,7 @@ def _name(check: dict) -> str:
 
 def full_match(c: Column, pattern: str) -> Column:
     """True when ``pattern`` matches the whole value (a final newline does not count as the end)."""
-    return F.regexp_extract(c, pattern, 0) == c
+    return c.rlike(rf"\A(?:{pattern})\z")
 
 
 def _bounds(c: Column, lo, hi) -> Column:

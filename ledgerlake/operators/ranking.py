@@ -59,6 +59,18 @@ def running_total(
     )
 
 
+def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out`` = the greatest ``value`` of all rows before this one in ``order`` (null for the first)."""
+    sliced = df.repartitionByRange(order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy(_PID).agg(F.max(value).alias("_slice_max"))
+    earlier = slices.select(_PID, F.max("_slice_max").over(before.orderBy(_PID)).alias("_earlier_max"))
+    inside = F.max(value).over(Window.partitionBy(_PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    # one row per range partition: a bounded broadcast
+    joined = sliced.withColumn("_inside_max", inside).join(F.broadcast(earlier), _PID)
+    return joined.withColumn(out, F.greatest("_inside_max", "_earlier_max")).drop(_PID, "_inside_max", "_earlier_max")
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], out: str = "_rank", partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (a total order)."""
     return running_total(df, order, None, out, partitions)

@@ -21,6 +21,8 @@ def transaction_feed_to_marts(spark: SparkSession, source_dir: str) -> DataFrame
     transaction_flow(
         spark, store, read_source(spark, source_dir, "txn_bronze"), read_source(spark, source_dir, "customer_silver"), report
     )
+    if report.error:
+        raise report.error
     return report.frame(spark)
 
 

@@ -3,9 +3,9 @@ the quality gate, model training and table upkeep, in that order.
 
 Stages share only tables.  Each run holds an exclusive lock file under its
 root for its whole duration, so two runs never overlap.  A failed quality
-gate stops the run before training, after its report row is written; the
+gate stops training, after its report row is written, but not upkeep.  The
 run's report says which steps ran, how many rows each produced and why the
-run stopped.
+run stopped; it is written to ``run_report``, and then a step's error is raised.
 """
 
 from __future__ import annotations
@@ -36,9 +36,11 @@ class RunReport:
     def __init__(self):
         self.rows: list[tuple] = []
         self.stopped = False
+        self.error: Exception | None = None
 
-    def step(self, stage: str, table: str, fn: Callable[[], int | None]) -> None:
-        if self.stopped:
+    def step(self, stage: str, table: str, fn: Callable[[], int | None], despite_gate: bool = False) -> None:
+        """Run one step; after a failed step the rest are skipped, after a failed gate all but ``despite_gate`` ones."""
+        if self.error or (self.stopped and not despite_gate):
             self.rows.append((len(self.rows) + 1, stage, table, "skipped", None, 0.0, "an earlier step stopped the run"))
             return
         t0 = time.time()
@@ -49,9 +51,10 @@ class RunReport:
             self.rows.append((len(self.rows) + 1, stage, table, "failed", None, time.time() - t0, str(err)))
             self.stopped = True
         except Exception as err:
-            detail = f"{type(err).__name__}: {err}"[:2000] + "\n" + traceback.format_exc()[-2000:]
+            detail = f"{type(err).__name__}: {err}\n{traceback.format_exc()}"
             self.rows.append((len(self.rows) + 1, stage, table, "failed", None, time.time() - t0, detail))
             self.stopped = True
+            self.error = err
 
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, REPORT_SCHEMA)
@@ -166,5 +169,8 @@ def nightly_run(
             )
             return out.count()
 
-        report.step("upkeep", "maintenance", upkeep)
+        report.step("upkeep", "maintenance", upkeep, despite_gate=True)
+        store.replace("run_report", report.frame(spark), files=1)
+    if report.error:
+        raise report.error
     return report.frame(spark)

@@ -28,7 +28,7 @@ def _run(spark: SparkSession, label: str) -> tuple[str, TableStore]:
     return root, TableStore(spark, f"{root}/tables", register_in_catalog=False)
 
 
-def stream_bronze_to_silver(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+def stream_bronze_to_silver(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Silver transactions kept current from the bronze stream, one merge per micro-batch."""
     root, store = _run(spark, "stream-silver")
     source = streams.table_stream(spark, _path(source_dir, "txn_bronze"), max_files_per_trigger=max_files_per_trigger)
@@ -38,7 +38,7 @@ def stream_bronze_to_silver(spark: SparkSession, source_dir: str, max_files_per_
     return HistoryTable(store, "transactions_silver").read()
 
 
-def stream_customer_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+def stream_customer_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The customer history, seeded from its stored table and merged with the change feed per micro-batch."""
     root, store = _run(spark, "stream-customers")
     initial = spark.read.parquet(_path(source_dir, "customer_silver"))
@@ -49,7 +49,7 @@ def stream_customer_upsert(spark: SparkSession, source_dir: str, max_files_per_t
     return HistoryTable(store, "customer_silver").read()
 
 
-def stream_completed_revenue(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+def stream_completed_revenue(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running completed revenue and orders per purchase day, each transaction counted once."""
     root, store = _run(spark, "stream-revenue")
     source = streams.table_stream(spark, _path(source_dir, "txn_bronze"), max_files_per_trigger=max_files_per_trigger)
@@ -57,7 +57,7 @@ def stream_completed_revenue(spark: SparkSession, source_dir: str, max_files_per
     return store.read("daily_completed")
 
 
-def stream_hourly_counts_watermark(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+def stream_hourly_counts_watermark(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts by source change time with a 24-hour watermark."""
     root, store = _run(spark, "stream-hourly")
     source = streams.table_stream(spark, _path(source_dir, "txn_bronze"), max_files_per_trigger=max_files_per_trigger)
@@ -65,14 +65,14 @@ def stream_hourly_counts_watermark(spark: SparkSession, source_dir: str, max_fil
     return store.read("hourly_counts").select("window_start", "window_end", "records")
 
 
-def stream_event_dedup_from(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = 10_000) -> DataFrame:
+def stream_event_dedup_from(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each valid landing event id once, streamed from the landing folder."""
     root, store = _run(spark, "stream-dedup")
     streams.event_dedup_stream(spark, landing_root, store, f"{root}/_checkpoints/dedup", max_files_per_trigger).awaitTermination()
     return streams.read_log(store, "events_dedup", streams.DEDUP_EVENT)
 
 
-def stream_quarantine_counts_from(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = 10_000) -> DataFrame:
+def stream_quarantine_counts_from(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid, quarantined and corrupt line counts per file day, streamed from the landing folder."""
     root, store = _run(spark, "stream-quarantine")
     streams.quarantine_counts_stream(

@@ -58,8 +58,10 @@ _OBJECT_LINE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
 
 
 def is_json_object_text(c: Column) -> Column:
-    """Text that starts with ``{`` and ends with ``}``, ignoring JSON whitespace."""
-    return F.coalesce(c.rlike(_OBJECT_LINE), F.lit(False))
+    """Text that is one JSON object: text behind it, such as a second object or a brace, doesn't count."""
+    # inside brackets, anything behind the object breaks the array or adds an element
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(F.when(c.rlike(_OBJECT_LINE), alone), F.lit(False))
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA, value_col: str = "payload") -> DataFrame:

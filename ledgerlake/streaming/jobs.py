@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.columns import parse_timestamp, to_money
 from ledgerlake.operators.cleanse import EVENT_RULES, flag_quarantine, require_keys
 from ledgerlake.operators.history import apply_changes, dedup_per_batch
+from ledgerlake.operators.ranking import running_max_before
 from ledgerlake.plans.silver import Feed
 from ledgerlake.sources.landing import CORRUPT, EVENT_SCHEMA, parse_lines, read_landing_stream
 from ledgerlake.sources.history_table import HistoryTable
@@ -120,10 +121,7 @@ def scd2_stream(
 # -- first completed sale per transaction, running totals per day --------------------------
 
 
-def _progress(store: TableStore, name: str, version: int):
-    """The progress mark written by micro-batch ``version - 1`` (None before the first)."""
-    paths = store.committed_paths(name, below=version)
-    return store.spark.read.parquet(paths[-1]).first()["mark"] if paths else None
+FIRST_SALE = "transaction_id string, transaction_date date, amount decimal(20,2), batch int"
 
 
 def completed_revenue_stream(
@@ -131,50 +129,50 @@ def completed_revenue_stream(
 ) -> StreamingQuery:
     """Keep ``daily_completed`` (orders and amount per purchase day) up to date, each transaction once.
 
-    A transaction counts at its first completed row in stream order (ties
-    within a delivery by the smallest record hash).  That first row is a
-    keyed ``min_by`` aggregate held in the query's state store; in update
-    mode each micro-batch sees only the transactions it touched, and those
-    whose first row lies after the progress mark (the newest ingestion time
-    of earlier micro-batches) are new.  Work per micro-batch is proportional
-    to the micro-batch, not to the transactions seen so far.
+    A transaction counts at its first completed row by ingestion time (ties
+    by the smallest record hash).  That first row is a keyed ``min_by``
+    aggregate held in the query's state store; in update mode each micro-batch
+    sees only the transactions it touched.  What each of them counted for
+    before stands in ``completed_firsts``; the totals change by the difference.
+    So it doesn't matter how a delivery's files fall into micro-batches, or
+    whether a file comes late.
     """
     done = source.filter(
         (F.col("status") == COMPLETED) & F.col("transaction_id").isNotNull() & (F.col("transaction_id") != "")
     )
     firsts = done.groupBy("transaction_id").agg(
-        F.min_by(
-            F.struct("_ingestion_timestamp", "_record_hash", "transaction_date", "amount"),
-            F.struct("_ingestion_timestamp", "_record_hash"),
-        ).alias("r"),
-        F.max("_ingestion_timestamp").alias("_last_seen"),
+        F.min_by(F.struct("transaction_date", "amount"), F.struct("_ingestion_timestamp", "_record_hash")).alias("r")
     )
+    schema = T.StructType.fromDDL(FIRST_SALE)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if store.has_version("daily_completed", version):
             return
-        mark = _progress(store, "completed_progress", version)
-        new = batch if mark is None else batch.filter(F.col("r._ingestion_timestamp") > F.lit(mark).cast("timestamp_ntz"))
-        totals = new.select(
+        now = batch.select(
+            "transaction_id",
             F.to_date(parse_timestamp(F.col("r.transaction_date"))).alias("transaction_date"),
-            to_money(F.col("r.amount")).alias("amount"),
-        ).groupBy("transaction_date").agg(F.count(F.lit(1)).alias("completed_orders"), F.sum("amount").alias("completed_amount"))
+            to_money(F.col("r.amount")).cast("decimal(20,2)").alias("amount"),
+            F.lit(version).alias("batch"),
+        )
+        store.replace("completed_firsts", now, version=version)
+        now = spark.read.schema(schema).parquet(store.committed_paths("completed_firsts", below=version + 1)[-1])
+        before = (
+            _log_frame(store, "completed_firsts", schema, below=version)
+            .join(now.select("transaction_id"), "transaction_id", "left_semi")
+            .groupBy("transaction_id")
+            .agg(F.max_by(F.struct("transaction_date", "amount"), "batch").alias("r"))
+        )
+        change = now.select("transaction_date", F.lit(1).alias("completed_orders"), F.col("amount").alias("completed_amount")).unionByName(
+            before.select("r.transaction_date", F.lit(-1).alias("completed_orders"), (-F.col("r.amount")).alias("completed_amount"))
+        )
         if store.exists("daily_completed"):
-            totals = store.read("daily_completed").unionByName(totals)
-        combined = totals.groupBy("transaction_date").agg(
+            change = store.read("daily_completed").unionByName(change)
+        combined = change.groupBy("transaction_date").agg(
             F.sum("completed_orders").cast("bigint").alias("completed_orders"),
             F.sum("completed_amount").cast("decimal(28,2)").alias("completed_amount"),
         )
-        newest = batch.agg(F.max("_last_seen").alias("m")).first()["m"]
-        marks = [m for m in (mark, newest) if m is not None]
-        store.replace(
-            "completed_progress",
-            spark.createDataFrame([(max(marks) if marks else None,)], "mark timestamp_ntz"),
-            files=1,
-            version=version,
-        )
-        store.replace("daily_completed", combined, version=version)
+        store.replace("daily_completed", combined.where("completed_orders > 0"), version=version)
 
     return run_batches(firsts, step, checkpoint, processing_time, output_mode="update")
 
@@ -204,17 +202,19 @@ def hourly_counts_stream(
         version = batch_id + 1
         if store.has_version("hourly_counts", version):
             return
-        prev_max = None
-        if store.exists("event_time_max"):
-            prev_paths = store.committed_paths("event_time_max", below=version)
-            if prev_paths:
-                prev_max = spark.read.parquet(prev_paths[-1]).first()["max_event"]
+        paths = store.committed_paths("event_time_max", below=version)
+        last = spark.read.parquet(paths[-1]).first() if paths else None
+        prev_max = last["max_event"] if last else None
         rows = batch.withColumn("_event", parse_timestamp(event_col)).filter(F.col("_event").isNotNull())
         per_delivery = rows.groupBy(ts_col).agg(F.max("_event").alias("_delivery_max"))
-        # one row per delivery in this micro-batch, ordered by ingestion time
-        before = F.max("_delivery_max").over(Window.orderBy(ts_col).rowsBetween(Window.unboundedPreceding, -1))
-        prior = F.greatest(before, F.lit(prev_max).cast("timestamp_ntz")) if prev_max is not None else before
-        marks = per_delivery.withColumn("_watermark", prior - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
+        ordered = running_max_before(per_delivery, ts_col, "_delivery_max", "_before")
+        before = F.col("_before")
+        if last:
+            # more of the delivery that the last micro-batch ended in: its own rows don't move its watermark
+            earlier = F.when(F.col(ts_col) > F.lit(last["delivery"]).cast("timestamp_ntz"), F.lit(last["max_event"]).cast("timestamp_ntz"))
+            before = F.greatest(before, earlier.otherwise(F.lit(last["max_before"]).cast("timestamp_ntz")))
+        marks = ordered.withColumn("_prior", before).withColumn("_watermark", F.col("_prior") - F.expr(f"INTERVAL {int(delay.total_seconds())} SECONDS"))
+        newest = marks.agg(F.max_by(F.struct(F.col(ts_col).alias("delivery"), F.col("_prior").alias("prior")), ts_col).alias("x")).first()["x"]
         judged = rows.join(marks.select(ts_col, "_watermark"), ts_col)
         late = F.col("_watermark").isNotNull() & (F.col("_event") <= F.col("_watermark"))
         judged = judged.withColumn("_late", late).cache()
@@ -234,8 +234,14 @@ def hourly_counts_stream(
             judged.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.count_if("_late").alias("late_rows")),
             version=version,
         )
+        state = (newest["delivery"], newest["prior"], new_max) if newest else tuple(last) if last else (None, None, None)
+        if newest and last and last["delivery"] and newest["delivery"] < last["delivery"]:
+            state = (last["delivery"], last["max_before"], new_max)
         store.replace(
-            "event_time_max", spark.createDataFrame([(new_max,)], "max_event timestamp_ntz"), files=1, version=version
+            "event_time_max",
+            spark.createDataFrame([state], "delivery timestamp_ntz, max_before timestamp_ntz, max_event timestamp_ntz"),
+            files=1,
+            version=version,
         )
         store.replace("hourly_counts", merged.withColumn("is_final", final), version=version)
         judged.unpersist()
@@ -264,46 +270,31 @@ def event_dedup_stream(
     landing_root: str,
     store: TableStore,
     checkpoint: str,
-    max_files_per_trigger: int | None = 10_000,
+    max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append each valid event id once: its first line in delivery order; later repeats are dropped.
 
     Each id's first line (by file time, file path, line number) is a keyed
     ``min_by`` aggregate in the query's state store.  In update mode a
-    micro-batch sees the ids it touched; those whose first line comes after
-    the progress mark (the last line order of earlier micro-batches) are
-    appended as this micro-batch's log version, so a restart never emits an
-    id twice and no micro-batch rescans the ids already written.
+    micro-batch sees the ids it touched; those that no earlier log version
+    holds are appended as this micro-batch's version.  A file that comes late,
+    whatever its modification time, adds its new ids, and a restart never
+    emits an id twice.
     """
     lines = read_landing_stream(spark, landing_root, max_files_per_trigger)
     valid = flag_quarantine(parse_lines(lines, EVENT_SCHEMA), EVENT_RULES, corrupt_col=CORRUPT).filter(~F.col("_quarantined"))
     order = F.struct("file_modified_at", "file_path", "line_no")
     firsts = valid.groupBy("id").agg(
         F.min_by(F.struct("event_time", "amount", "status", "customer_id", "updated_at", "email", "file_path"), order).alias("r"),
-        F.min(order).alias("_first"),
-        F.max(order).alias("_last"),
     )
 
     def step(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if store.has_version("events_dedup", version):
             return
-        paths = store.committed_paths("dedup_progress", below=version)
-        mark = spark.read.parquet(paths[-1]).first() if paths else None
-        new = batch
-        if mark is not None:
-            bound = F.struct(
-                F.lit(mark["file_modified_at"]).cast("timestamp_ntz").alias("file_modified_at"),
-                F.lit(mark["file_path"]).alias("file_path"),
-                F.lit(mark["line_no"]).cast("int").alias("line_no"),
-            )
-            new = batch.filter(F.col("_first") > bound)
-        last = batch.agg(F.max("_last").alias("m")).first()["m"]
-        if mark is not None and (last is None or tuple(mark) > tuple(last)):
-            last = mark
-        progress = spark.createDataFrame([tuple(last)] if last is not None else [], "file_modified_at timestamp_ntz, file_path string, line_no int")
-        store.replace("dedup_progress", progress, files=1, version=version)
+        written = _log_frame(store, "events_dedup", DEDUP_EVENT, below=version).select("id")
+        new = batch.join(written, "id", "left_anti")
         store.replace(
             "events_dedup",
             new.select("id", "r.event_time", "r.amount", "r.status", "r.customer_id", "r.updated_at", "r.email",
@@ -324,7 +315,7 @@ def quarantine_counts_stream(
     landing_root: str,
     store: TableStore,
     checkpoint: str,
-    max_files_per_trigger: int | None = 10_000,
+    max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Running line counts per file day - valid, quarantined, corrupt - as a stateful aggregation.
