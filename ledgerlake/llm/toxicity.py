@@ -34,7 +34,9 @@ from ledgerlake.llm.common import keep_rows, numbered, saved
 WORD = re.compile(r"\w+")
 STEM = 5
 RUN = 1
-DISCOUNT = 2.0
+DISCOUNT = 4.0
+#: How many documents the back-off counts for.
+SHARED = 20
 THRESHOLD = 0.3
 #: The classifier is fitted on about this many labelled documents at most, chosen by a hash of their ids.
 MAX_LABELLED = 40_000
@@ -69,15 +71,13 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-700.0, min(700.0, self.slope * evidence + self.offset))))
 
 
-def _ratio(toxic: float, ordinary: float, n_toxic: int, n_ordinary: int, back_toxic: float, back_ordinary: float) -> float:
-    """Log-likelihood ratio of an item found in so many documents of each class, given its back-off likelihoods."""
-    one = (max(toxic - DISCOUNT, 0) + DISCOUNT * back_toxic) / (n_toxic + DISCOUNT)
-    other = (max(ordinary - DISCOUNT, 0) + DISCOUNT * back_ordinary) / (n_ordinary + DISCOUNT)
-    return math.log(one / other)
+def _level(found: float, n: int, back: float) -> float:
+    """The smoothed share of ``n`` documents that hold an item found in so many of them.
 
-
-def _level(toxic: float, n: int, back: float) -> float:
-    return (max(toxic - DISCOUNT, 0) + DISCOUNT * back) / (n + DISCOUNT)
+    Each count loses the discount; the freed mass and ``SHARED`` more documents
+    follow the back-off, so an item that few documents hold says little.
+    """
+    return (max(found - DISCOUNT, 0) + DISCOUNT + SHARED * back) / (n + DISCOUNT + SHARED)
 
 
 def corpus_stem_counts(texts: DataFrame) -> DataFrame:
@@ -132,10 +132,11 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, most: int = MAX_LABELLED)
         model.stems[r["item"]] = (math.log(levels[0] / levels[2]), math.log(levels[1] / levels[2]), math.log(levels[0] / levels[3]))
     for r in shared.where("level = 0").collect():
         toxic, toxic_less, ordinary, ordinary_less = back.get(r["item"][:STEM], (1 / n_all,) * 4)
+        one, other = _level(r.toxic, n_toxic, toxic), _level(r.ordinary, n_ordinary, ordinary)
         model.words[r["item"]] = (
-            _ratio(r.toxic, r.ordinary, n_toxic, n_ordinary, toxic, ordinary),
-            _ratio(r.toxic - 1, r.ordinary, n_toxic, n_ordinary, toxic_less, ordinary),
-            _ratio(r.toxic, r.ordinary - 1, n_toxic, n_ordinary, toxic, ordinary_less),
+            math.log(one / other),
+            math.log(_level(r.toxic - 1, n_toxic, toxic_less) / other),
+            math.log(one / _level(r.ordinary - 1, n_ordinary, ordinary_less)),
         )
     model.slope, model.offset = _logistic(sample, model)
     return model
