@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.sources import new_run_root
+
 #: The six characters that count as blank in every operator: space, tab, line feed, vertical tab, form feed, return.
 BLANK = r"[ \t\n\x0B\f\r]"
 
@@ -24,12 +26,16 @@ def numbered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder of ``spark.checkpoint.dir``.
+    """``df`` written as a table to the shared folder of ``spark.checkpoint.dir``, and read again.
 
     Later steps read that copy: nothing before it runs again, also when
-    executors are lost, and each task sees the same rows.
+    executors are lost, and each task sees the same rows.  Plans start anew
+    from the table and know its size.  The tables lie under ``ledgerlake/`` in
+    that folder and may be cleared once the result has been written.
     """
-    return df.checkpoint(eager=True)
+    path = new_run_root(df.sparkSession, "text")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def keep_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
