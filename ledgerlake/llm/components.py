@@ -8,32 +8,42 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import saved
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node, label`` for each node of the links ``(a, b)``; the label is the component's smallest node.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``node, label`` for each node of the links ``(a, b)``; the label is some node of the component, the same for all of it.
 
     In each round every node joins the neighbour, or itself, that comes first
     in a random order of the nodes, and the links are drawn anew between the
-    joined nodes, until none is left.  The order is new each round, so a long
-    chain shrinks by a constant factor like any other component.  All steps
-    are joins and aggregates; a node with very many links is split.
+    joined nodes, until none is left.  Two rounds share an order, which is
+    enough for a star; then it changes, so a long chain shrinks by a constant
+    factor like any other component.  All steps are joins and aggregates; a
+    node with very many links is split.
     """
     edges = saved(links.where("a != b").select("a", "b").distinct())
-    labels, turn = None, 0
+    steps: list[DataFrame] = []
     while not edges.isEmpty():
+        order = F.lit(len(steps) // 2)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        place = F.xxhash64("b", F.lit(turn))
-        first = both.groupBy("a").agg(F.min(F.struct(place.alias("place"), "b")).alias("x"))
-        step = saved(first.select(F.col("a").alias("node"), F.when(F.col("x.place") < F.xxhash64("a", F.lit(turn)), F.col("x.b")).otherwise(F.col("a")).alias("to")))
-        if labels is None:
-            labels = step.select("node", F.col("to").alias("label"))
-        else:
-            moved = step.select(F.col("node").alias("label"), "to")
-            labels = saved(labels.join(moved, "label", "left").select("node", F.coalesce("to", "label").alias("label")))
-        near = edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
-        far = near.join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
-        edges = saved(far.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        turn += 1
-    if labels is None:
+        first = both.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", order).alias("place"), "b")).alias("x"))
+        step = saved(first.select(F.col("a").alias("node"), F.when(F.col("x.place") < F.xxhash64("a", order), F.col("x.b")).otherwise(F.col("a")).alias("label")))
+        edges = saved(relabelled(relabelled(edges, "a", step), "b", step).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        steps.append(step)
+    if not steps:
         return links.select(F.col("a").alias("node"), F.col("a").alias("label")).limit(0)
+    # from the last round back: each table is much smaller than the one before
+    labels = steps.pop()
+    while steps:
+        labels = relabelled(steps.pop(), "label", labels)
+    return saved(labels)
+
+
+def relabelled(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """``df`` with the nodes in a column replaced by their labels; nodes without one stay."""
+    known = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    return df.join(known, column, "left").withColumn(column, F.coalesce("_label", column)).select(*df.columns)
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node, label`` for each node of the links ``(a, b)``; the label is the component's smallest node."""
+    labels = linked_groups(links)
     smallest = saved(labels.groupBy("label").agg(F.min("node").alias("smallest")))
-    return saved(labels.join(smallest, "label").select("node", F.col("smallest").alias("label")))
+    return labels.join(smallest, "label").select("node", F.col("smallest").alias("label"))
