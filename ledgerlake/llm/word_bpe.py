@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -30,7 +32,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
 #: Characters that ``str.split`` takes for blanks and Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 64
 ROWS_AT_ONCE = 256
 
 
@@ -52,43 +54,60 @@ class WordBpe(dict):
         super().__init__()
         loaded = json.loads(spec)
         model = loaded["model"]
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ids = model["vocab"]
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self.suffix = model.get("end_of_word_suffix") or ""
-        self.symbols = byte_symbols()
+        vocabulary = model["vocab"]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        #: The id of symbols that the vocabulary lacks; they are left out of the result.
+        self.unknown = max(vocabulary.values()) + 1
+        self.span = self.unknown + 1
+        self.merged = [vocabulary[a + b] for a, b in merges]
+        self.ranks = {vocabulary[a] * self.span + vocabulary[b]: rank for rank, (a, b) in enumerate(merges)}
+        symbols, suffix = byte_symbols(), model.get("end_of_word_suffix") or ""
+        self.inner = [vocabulary.get(s, self.unknown) for s in symbols]
+        self.last = [vocabulary.get(s + suffix, self.unknown) for s in symbols]
         self.special = {t["content"]: np.array([t["id"]], "<i4").tobytes() for t in loaded["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.remembered = remembered
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = b"".join(np.array([self.ids[s] for s in self.merge(w) if s in self.ids], "<i4").tobytes() for w in PIECES.findall(stretch))
-        if len(self) < self.remembered:
+        pieces = PIECES.findall(stretch)
+        ids = self.merge(stretch) if pieces == [stretch] else b"".join([self[p] for p in pieces])
+        if len(stretch) <= REMEMBERED_CHARS:
+            if len(self) >= self.remembered:
+                self.clear()  # frequent words are soon back
             self[stretch] = ids
         return ids
 
-    def merge(self, word: str) -> list[str]:
-        """The symbols that are left of a word once no pair can merge."""
-        symbols: list[str | None] = [self.symbols[b] for b in word.encode()]
-        symbols[-1] += self.suffix
-        n = len(symbols)
+    def merge(self, word: str) -> bytes:
+        """The ids of the symbols that are left of a word once no pair can merge."""
+        raw = word.encode()
+        ids = [self.inner[b] for b in raw]
+        ids[-1] = self.last[raw[-1]]
+        n, span, rank_of = len(ids), self.span, self.ranks.get
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        ranks = self.ranks
-        queue = [(ranks[p], i, p) for i, p in enumerate(zip(symbols, symbols[1:])) if p in ranks]
+        # for each symbol, the rank of its pair with the next one; -1 if they don't merge
+        ranks = [rank_of(a * span + b, -1) for a, b in zip(ids, ids[1:])] + [-1]
+        queue = [rank << 32 | i for i, rank in enumerate(ranks) if rank >= 0]
         heapify(queue)
         while queue:
-            _, i, pair = heappop(queue)
-            j = after[i]
-            if j >= n or (symbols[i], symbols[j]) != pair:
+            entry = heappop(queue)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            if ranks[i] != rank:
                 continue  # one of the two has merged with another symbol since
-            symbols[i], symbols[j] = pair[0] + pair[1], None
-            after[i] = after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            for k in (before[i], i):
-                if k >= 0 and after[k] < n and (p := (symbols[k], symbols[after[k]])) in ranks:
-                    heappush(queue, (ranks[p], k, p))
-        return [s for s in symbols if s is not None]
+            gone = after[i]
+            ids[i], ids[gone], ranks[gone] = self.merged[rank], -1, -1
+            right = after[i] = after[gone]
+            ranks[i] = -1
+            if right < n:
+                before[right] = i
+                if (rank := rank_of(ids[i] * span + ids[right], -1)) >= 0:
+                    ranks[i] = rank
+                    heappush(queue, rank << 32 | i)
+            left = before[i]
+            if left >= 0:
+                ranks[left] = rank = rank_of(ids[left] * span + ids[i], -1)
+                if rank >= 0:
+                    heappush(queue, rank << 32 | left)
+        return array("i", [i for i in ids if i >= 0 and i != self.unknown]).tobytes()
 
     def encode(self, text: str) -> bytes:
         if self.split_special and "<" in text:
@@ -106,6 +125,20 @@ class WordBpe(dict):
         return b"".join(map(self.__getitem__, stretches))
 
 
+@lru_cache(maxsize=2)
+def _encoder(spec: str) -> WordBpe:
+    """One encoder for all tasks of a Python worker, so later tasks know the words of earlier ones."""
+    return WordBpe(spec)
+
+
+@lru_cache(maxsize=2)
+def _strings(spec: str) -> pa.Array:
+    """The vocabulary string of each id."""
+    loaded = json.loads(spec)
+    by_id = {i: s for s, i in loaded["model"]["vocab"].items()} | {t["id"]: t["content"] for t in loaded["added_tokens"]}
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)])
+
+
 def _lists(chunks: list[bytes]) -> pa.ListArray:
     sizes = np.array([len(c) // 4 for c in chunks], "i8")
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype("i4")), pa.array(np.frombuffer(b"".join(chunks), "<i4")))
@@ -124,7 +157,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", out: str =
     others = [c for c in docs.columns if c not in (text_col, out)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(spec.value)
+        bpe = _encoder(spec.value)
         for b in _slices(batches):
             ids = _lists([bpe.encode(t or "") for t in b.column(text_col).to_pylist()])
             yield pa.RecordBatch.from_arrays([*[b.column(c) for c in others], ids], names=[*others, out])
@@ -140,9 +173,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", out: str =
     columns = [c for c in encoded.columns if c != out]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = json.loads(spec.value)
-        by_id = {i: s for s, i in loaded["model"]["vocab"].items()} | {t["id"]: t["content"] for t in loaded["added_tokens"]}
-        strings = pa.array([by_id.get(i) for i in range(max(by_id) + 1)])
+        strings = _strings(spec.value)
         for b in _slices(batches):
             ids = b.column(ids_col)
             words = pa.ListArray.from_arrays(pa.array(np.asarray(ids.offsets) - ids.offsets[0].as_py(), pa.int32()), strings.take(ids.flatten()))
