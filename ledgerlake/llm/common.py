@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ BLANK = r"[ \t\n\x0B\f\r]"
 def numbered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row``, ``doc_id`` and ``text`` of every document; a null text is empty.
 
-    ``row`` tells rows apart where ids repeat or are null.  It follows from the
-    input's partitions, so ``docs`` has to be a table read from storage (or
-    another input whose partitions are the same each time it is read).
+    ``row`` tells rows apart where ids repeat or are null.  It follows from how
+    the input is split, which changes with the executors at hand: whatever
+    reads the rows more than once has to save them first.
     """
     return docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -38,8 +40,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``row`` number is in ``dropped``; columns stay as they are."""
-    marked = docs.withColumn("_row_number", F.monotonically_increasing_id())
-    gone = dropped.select(F.col("row").alias("_row_number"))
-    return marked.join(gone, "_row_number", "left_anti").select(*[marked[c] for c in docs.columns])
+def without_rows(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without some rows; columns stay as they are.
+
+    ``dropped`` takes the numbered texts and returns the ``row`` of each one to
+    leave out.  The documents are saved with their numbers first, so both sides
+    mean the same rows.
+    """
+    table = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    texts = table.select("row", F.col("doc.doc_id").cast("bigint").alias("doc_id"), F.coalesce("doc.text", F.lit("")).alias("text"))
+    return table.join(dropped(texts).select("row"), "row", "left_anti").select("doc.*")

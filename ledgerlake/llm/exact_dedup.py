@@ -18,15 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import BLANK, keep_rows, numbered, saved
+from ledgerlake.llm.common import BLANK, numbered, saved, without_rows
 
 #: A chunk ends behind the first of these marks after 512 characters, and after 8,192 characters at the latest.
 CHUNK = r"(?s).{512,8191}?[.!?,;:|。、！？]|.{1,8192}"
 
 
-def chunk_recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def chunk_recipes(texts: DataFrame) -> DataFrame:
     """``row, doc_id, n_chars, text_sha256, recipe``; a recipe lists (address, digest) of each chunk in order."""
-    flat = numbered(docs, id_col, text_col).select(
+    flat = texts.select(
         "row", "doc_id", F.length("text").alias("n_chars"), F.regexp_replace("text", BLANK + "+", "").alias("flat")
     )
     chunks = F.when(F.col("flat") == "", F.array(F.lit(""))).otherwise(
@@ -64,7 +64,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     ``keep_id`` is the id of the row that stays of the group of equal texts.
     """
-    recipes = saved(chunk_recipes(docs, id_col, text_col))
+    return equal_texts(numbered(docs, id_col, text_col))
+
+
+def equal_texts(texts: DataFrame) -> DataFrame:
+    """The same for texts that are already numbered."""
+    recipes = saved(chunk_recipes(texts))
     listed = saved(
         verified_recipes(recipes).join(recipes.drop("recipe"), "row")
     )
@@ -83,4 +88,4 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, columns unchanged."""
-    return keep_rows(docs, exact_duplicates(docs).where(~F.col("kept")))
+    return without_rows(docs, lambda texts: equal_texts(texts).where(~F.col("kept")))

@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ``removed_runs`` lists the first sentences of the repeated runs, and
     ``text`` is what stays.
     """
-    texts = numbered(docs, id_col, text_col)
+    texts = saved(numbered(docs, id_col, text_col))
     runs = _runs(texts)
     first = runs.where(~F.col("again"))
     # saved, so that the join is free to split a run that very many documents share

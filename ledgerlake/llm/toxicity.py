@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import keep_rows, numbered, saved
+from ledgerlake.llm.common import numbered, saved
 
 WORD = re.compile(r"\w+")
 STEM = 5
@@ -187,15 +187,24 @@ def in_held_out_fold(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _fitted(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    return fit_toxicity(numbered(docs), labels.where(~in_held_out_fold(F.col("doc_id"))))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` and ``row`` for each document; the held-out fold's labels aren't used."""
-    texts = numbered(docs)
-    model = fit_toxicity(texts, labels.where(~in_held_out_fold(F.col("doc_id"))))
-    return toxicity_scores(texts, model).select(
+    return toxicity_scores(numbered(docs), _fitted(docs, labels)).select(
         "doc_id", in_held_out_fold(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "row"
     )
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows predicted to be toxic, columns unchanged."""
-    return keep_rows(docs, score_documents(docs, labels).where("predicted = 1"))
+    shipped = docs.sparkSession.sparkContext.broadcast(_fitted(docs, labels))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            model = shipped.value
+            yield batch.filter(pa.array([model.score(model.evidence(t or "")) < THRESHOLD for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
