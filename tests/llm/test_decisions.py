@@ -49,6 +49,17 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert found == {0: passage + "First one.", 1: "Own start here. Own end.", 2: "", 3: "A. B. C.", 4: "A. B. C.", 5: "", 6: ""}
 
 
+@pytest.mark.parametrize("sentences", [1, 2, 20])
+def test_repeated_passages_of_few_or_many_sentences(sentences):
+    words = prose(5, 51)
+    ends = {51 * (i + 1) // sentences for i in range(sentences)}
+    passage = "".join(w + (". " if i in ends else " ") for i, w in enumerate(words, 1))
+    first, later = "Own start. " + passage + "Own end.", "Another one. " + passage + "It ends."
+    known = {h for *_, h in passage_dedup.sentence_runs(first)}
+    repeated = [(at, end) for at, end, h in passage_dedup.sentence_runs(later) if h in known]
+    assert passage_dedup.without_runs(later, repeated) == ("Another one. It ends.", sentences)
+
+
 def test_licenses(spark):
     rows = [(0, "Some text.\nReleased under the MIT License.\nMore."), (1, "the license of the work"), (2, None), (3, licenses.NOTICES[1][1] + " Released under the MIT license")]
     found = {r.doc_id: [m.license for m in r.notices] for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
