@@ -1,12 +1,14 @@
 """Finding licence notices by the Dice coefficient over word bigrams.
 
 A text is normalised to lower-case words.  Stretches of words whose bigrams
-occur in the notices are candidates; each is compared with the notices whose
-size still allows the wanted coefficient (with ``a`` and ``b`` bigrams it is at
-most ``2 min(a, b) / (a + b)``), so most notices are never compared.
-
-Null and empty texts have no licence.  If two notices match a stretch equally
-well, the first in the table counts.
+occur in the notices are candidates.  Each is compared as a whole with the
+notices whose size still allows the wanted coefficient (with ``a`` and ``b``
+bigrams it is at most ``2 min(a, b) / (a + b)``), and so is every window of a
+notice's own size within it, so known words around a notice don't hide it.
+
+Of overlapping matches the one counts that shares most bigrams with its notice,
+less those that only one side has; then the one with the higher coefficient, then the first in the table.  Null
+and empty texts have no licence.
 """
 
 from __future__ import annotations
@@ -25,6 +27,13 @@ LEAST_DICE = 0.8
 GAP = 3
 WORD = re.compile(r"\w+")
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+
 #: Public licence notices by SPDX identifier, as they are put into works.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -50,9 +59,31 @@ NOTICES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    (
+        "GPL-2.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+        "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-2.1-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    ("BSD-2-Clause", BSD_CONDITIONS),
     (
         "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -69,46 +100,57 @@ def bigrams(words: list[str]) -> Counter[tuple[str, str]]:
 
 
 class NoticeIndex:
-    """The notices by number of bigrams."""
+    """The notices, and which of them hold each bigram."""
 
     def __init__(self, notices: Iterable[tuple[str, str]], least: float = LEAST_DICE):
         self.least = least
-        self.by_size: dict[int, list[tuple[int, str, Counter]]] = defaultdict(list)
-        self.known: set[tuple[str, str]] = set()
-        for i, (name, notice) in enumerate(notices):
-            grams = bigrams(WORD.findall(notice.lower()))
-            self.by_size[grams.total()].append((i, name, grams))
-            self.known |= grams.keys()
-
-    def best(self, words: list[str]) -> tuple[float, str] | None:
-        """The notice most like these words, if it reaches the least coefficient."""
-        own = bigrams(words)
-        a = own.total()
-        found = []
-        for b, notices in self.by_size.items():
-            if 2 * min(a, b) >= self.least * (a + b):
-                found += [(2 * (own & grams).total() / (a + b), -i, name) for i, name, grams in notices]
-        dice, _, name = max(found, default=(0.0, 0, ""))
-        return (dice, name) if dice >= self.least else None
+        self.notices = [(name, bigrams(WORD.findall(notice.lower()))) for name, notice in notices]
+        self.holders: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for i, (_, grams) in enumerate(self.notices):
+            for gram in grams:
+                self.holders[gram].append(i)
+
+    def matches(self, grams: list[tuple[str, str]]) -> Iterator[tuple[int, float, int, int, int]]:
+        """(shared bigrams less those that differ, coefficient, notice, first bigram, end) of the whole stretch and its windows, where they reach the least coefficient."""
+        a = len(grams)
+        hits = Counter(i for gram in grams for i in self.holders.get(gram, ()))
+        for i, most in hits.items():
+            notice = self.notices[i][1]
+            b = notice.total()
+            if 2 * most >= self.least * (a + b):
+                shared = (Counter(grams) & notice).total()
+                if 2 * shared >= self.least * (a + b):
+                    yield 3 * shared - a - b, 2 * shared / (a + b), i, 0, a
+            if b < a and most >= self.least * b:
+                left, shared = Counter(notice), 0  # what the window still lacks; below 0 for bigrams it has too often
+                for end, gram in enumerate(grams, 1):
+                    if gram in notice:
+                        shared += left[gram] > 0
+                        left[gram] -= 1
+                    if end > b and (gone := grams[end - b - 1]) in notice:
+                        left[gone] += 1
+                        shared -= left[gone] > 0
+                    if end >= b and shared >= self.least * b:
+                        yield 3 * shared - 2 * b, shared / b, i, end - b, end
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """(licence, coefficient, first word, end) of each notice in the text, in order."""
         words = WORD.findall(text.lower())
-        places = [i for i, gram in enumerate(zip(words, words[1:])) if gram in self.known]
-        found: dict[tuple[int, int], tuple[float, str]] = {}
+        grams = list(zip(words, words[1:]))
+        places = [i for i, gram in enumerate(grams) if gram in self.holders]
+        found: set[tuple[int, float, int, int, int]] = set()
         for gap in (1, GAP + 1):
             start = 0
             for k in range(1, len(places) + 1):
                 if k == len(places) or places[k] - places[k - 1] > gap:
-                    a, b = places[start], places[k - 1] + 2
-                    if match := self.best(words[a:b]):
-                        found[a, b] = match
+                    first = places[start]
+                    found.update((rank, dice, i, first + a, first + b + 1) for rank, dice, i, a, b in self.matches(grams[first : places[k - 1] + 1]))
                     start = k
-        taken: list[tuple[int, int]] = []
-        for (a, b), _ in sorted(found.items(), key=lambda x: (-x[1][0], x[0])):
-            if all(b <= c or d <= a for c, d in taken):
-                taken.append((a, b))
-        return [(found[s][1], found[s][0], *s) for s in sorted(taken)]
+        taken: list[tuple[int, int, float, int]] = []
+        for _, dice, i, a, b in sorted(found, key=lambda x: (-x[0], -x[1], *x[2:])):
+            if all(b <= c or d <= a for c, d, *_ in taken):
+                taken.append((a, b, dice, i))
+        return [(self.notices[i][0], dice, a, b) for a, b, dice, i in sorted(taken)]
 
 
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, least: float = LEAST_DICE) -> DataFrame:

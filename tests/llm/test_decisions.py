@@ -66,6 +66,20 @@ def test_licenses(spark):
     assert found == {0: ["MIT"], 1: [], 2: [], 3: ["Apache-2.0", "MIT"]}
 
 
+def test_licenses_behind_known_words_and_by_version():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    later = dict(licenses.NOTICES)["GPL-3.0-or-later"].replace("version 3", "version 2")
+    texts = {
+        "This software is licensed under the MIT License.": "MIT",
+        "This work is licensed under CC BY 4.0.": "CC-BY-4.0",
+        later: "GPL-2.0-or-later",
+        "Copyright 2020. " + licenses.BSD_CONDITIONS + " This software is provided by the copyright holders as is.": "BSD-2-Clause",
+        licenses.BSD_CONDITIONS + " 3. Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.": "BSD-3-Clause",
+    }
+    assert {t: [m[0] for m in index.scan(t)] for t in texts} == {t: [name] for t, name in texts.items()}
+
+
 def test_masking(spark):
     # made up for the test: an address, a card number that passes its check, and a key
     text = "Mail a.b@c.example.org or pay 4111 1111 1111 1111 now"
