@@ -35,6 +35,23 @@ def test_near_duplicates(near_docs):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [0, 3, 4, 5, 6, 8]
 
 
+def star(spark, copies: int, edits: int):
+    """One text, and copies of it with edits of their own: each is like the text, but no two copies are alike."""
+    base, r = prose(3, 300), random.Random(4)
+    texts = [base]
+    for i in range(copies):
+        copy = list(base)
+        for at in r.sample(range(5, 295, 6), edits):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(copy)
+    return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+
+
+def test_copies_that_only_resemble_their_original(spark):
+    found = near_dedup.near_duplicates(star(spark, 400, 5)).collect()
+    assert {(r.class_id, r.class_size) for r in found} == {(0, 401)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 150)], "a long, b long")
     found = dict(components(links).collect())
