@@ -52,6 +52,16 @@ def test_copies_that_only_resemble_their_original(spark):
     assert {(r.class_id, r.class_size) for r in found} == {(0, 401)}
 
 
+def test_all_groups_of_a_large_bucket_meet(spark):
+    rows = [(i, max(i, 700), 0, 1) for i in range(1500)]  # a group of 701 documents, and 799 single ones
+    met = near_dedup._block_pairs(spark.createDataFrame(rows, "row long, group long, band int, key long"))
+    blocks = {}
+    for r in met.collect():
+        blocks.setdefault(r.block, set()).add(r.row)
+    for row, group, *_ in rows:
+        assert {r for r, g, *_ in rows if g != group} <= set().union(*(b for b in blocks.values() if row in b))
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 150)], "a long, b long")
     found = dict(components(links).collect())
