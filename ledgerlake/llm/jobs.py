@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import exact_dedup, licenses, near_dedup, packing, passage_dedup, personal_data, quality, toxicity, word_bpe
+from ledgerlake.llm import (
+    centroids,
+    exact_dedup,
+    fingerprints,
+    licenses,
+    near_dedup,
+    packing,
+    passage_dedup,
+    personal_data,
+    quality,
+    target_sampling,
+    toxicity,
+    word_bpe,
+)
 from ledgerlake.sources import read_source
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -65,3 +78,18 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1,024 tokens."""
     return packing.packed_documents(read_source(spark, source_dir, "documents"), tokenizer_file(BYTE_VOCABULARY))
+
+
+def sample_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents drawn for being most like the benchmark texts, among all documents."""
+    return target_sampling.resample(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return centroids.cluster_vectors(read_source(spark, source_dir, "embeddings"))
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group it is linked to."""
+    return fingerprints.fingerprint_components(read_source(spark, source_dir, "documents"))
