@@ -15,7 +15,7 @@ that tie would get an arbitrary order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,41 +24,46 @@ _PID = "_range_slice"
 _W = "_range_weight"
 
 
-def running_total(
+def running_totals(
     df: DataFrame,
     order: Sequence[Column],
-    weight: Column | None = None,
-    out: str = "_running_total",
+    weights: Mapping[str, Column],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``weight`` over all rows up to and including this one.
-
-    With no weight each row counts one, so ``out`` is the 1-based rank.
-    """
-    w = weight if weight is not None else F.lit(1).cast("bigint")
-    weighted = df.withColumn(_W, w)
+    """Add one column per entry of ``weights``: its sum over all rows up to and including this one."""
+    held = {name: f"{_W}_{i}" for i, name in enumerate(weights)}
+    weighted = df.withColumns({held[name]: weight for name, weight in weights.items()})
     # without a fixed count, adaptive execution merges neighbouring ranges to a sensible size;
     # merged partitions stay in key order, so partition ids still follow the sort
     ranged = weighted.repartitionByRange(partitions, *order) if partitions else weighted.repartitionByRange(*order)
     sliced = ranged.withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
-    totals = sliced.groupBy(_PID).agg(F.sum(_W).alias("_slice_total"))
-    offsets = totals.withColumn(
-        "_slice_offset",
-        F.coalesce(
-            F.sum("_slice_total").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(_PID, "_slice_offset")
-    inside = F.sum(_W).over(Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    totals = sliced.groupBy(_PID).agg(*[F.sum(w).alias(w) for w in held.values()])
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"{w}_offset") for w in held.values()])
+    inside = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn("_slice_running", inside)
+        sliced.withColumns({f"{w}_inside": F.sum(w).over(inside) for w in held.values()})
         # one row per range partition: a bounded broadcast
         .join(F.broadcast(offsets), _PID)
-        .withColumn(out, F.col("_slice_offset") + F.col("_slice_running"))
-        .drop(_PID, _W, "_slice_offset", "_slice_running")
+        .withColumns({name: F.col(f"{w}_offset") + F.col(f"{w}_inside") for name, w in held.items()})
+        .drop(_PID, *[w + end for w in held.values() for end in ("", "_offset", "_inside")])
     )
 
 
+def running_total(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: Column | None = None,
+    out: str = "_running_total",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over all rows up to and including this one.
+
+    With no weight each row counts one, so ``out`` is the 1-based rank.
+    """
+    return running_totals(df, order, {out: weight if weight is not None else F.lit(1).cast("bigint")}, partitions)
+
+
 def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
     """Add ``out`` = the greatest ``value`` of all rows before this one in ``order`` (null for the first)."""
     sliced = df.repartitionByRange(order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)

@@ -8,13 +8,16 @@ restart reads only files it has not read.  The default trigger processes
 what is available and stops, which suits a scheduled job; a processing-time
 trigger keeps it running.
 
-Before each run the landing schema is inferred and merged into the stored
-one, which only ever gains columns; bronze is read back with ``mergeSchema``
-so older rows read NULL for newer columns.
+Keys that the declared schema lacks are kept as JSON text.  After each run their
+types are merged into a stored schema, which only gains columns and widens
+types; readers take those columns out of the text.  So older rows read NULL
+for newer keys, and a key that turns from whole numbers to fractions, or to
+text, costs no line and rewrites no file.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import dataclass
 
@@ -28,10 +31,10 @@ from ledgerlake.operators.cleanse import EVENT_RULES, Rule, flag_quarantine
 from ledgerlake.sources.landing import (
     CORRUPT,
     EVENT_SCHEMA,
+    OTHER_FIELDS,
     evolve_schema,
     infer_line_schema,
     parse_lines,
-    read_landing_batch,
     read_landing_stream,
     schema_from_inference,
 )
@@ -59,51 +62,62 @@ def bronze_frame(
     business = [f.name for f in schema.fields]
     tagged = parsed.withColumns(lineage_columns(source_name, ts, F.col("file_path"))).withColumns(
         {
-            "_record_hash": row_hash(business + [CORRUPT]),
+            "_record_hash": row_hash(business + [OTHER_FIELDS, CORRUPT]),
             "_source_modified_at": F.col("file_modified_at"),
             "_source_line": F.col("line_no"),
         }
     )
     flagged = flag_quarantine(tagged, rules, corrupt_col=CORRUPT)
-    return flagged.select(*business, *BRONZE_OUTPUT, "_quarantined", "_quarantine_reason", "_source_modified_at", "_source_line")
+    return flagged.select(
+        *business, OTHER_FIELDS, *BRONZE_OUTPUT, "_quarantined", "_quarantine_reason", "_source_modified_at", "_source_line"
+    )
 
 
 @dataclass
 class BronzeQueries:
+    spark: SparkSession
     bronze: StreamingQuery
     quarantine: StreamingQuery
+    out_root: str
+    name: str
 
     def await_all(self) -> None:
+        """Wait for both streams to end, then learn the keys that the new rows brought."""
         self.bronze.awaitTermination()
         self.quarantine.awaitTermination()
+        learn_other_fields(self.spark, self.out_root, self.name)
+
+
+def _schemas(spark: SparkSession, out_root: str) -> TableStore:
+    return TableStore(spark, f"{out_root}/_schemas", register_in_catalog=False)
+
+
+def other_fields(spark: SparkSession, out_root: str, name: str) -> tuple[T.StructType, dt.datetime | None]:
+    """The types of the undeclared keys so far, and the ingestion time up to which rows were seen."""
+    store, key = _schemas(spark, out_root), f"{name}_schema"
+    if not store.exists(key):
+        return T.StructType(), None
+    row = store.read(key).first()
+    return T.StructType.fromJson(json.loads(row["schema_json"])), row["rows_until"]
 
 
-def resolve_schema(store: TableStore, name: str, landing_root: str, declared: T.StructType | None) -> T.StructType:
-    """The declared schema plus any columns the landing files add; saved for the next run.
+def learn_other_fields(spark: SparkSession, out_root: str, name: str) -> T.StructType:
+    """Merge the keys of rows ingested since the last call into the stored schema.
 
-    Only files modified after the newest file of the previous run are read
-    for inference, so each run's inference work grows with the new files,
-    not with the whole landing history.
+    It follows the rows, not the files' times, so late files count like any other.
     """
-    spark = store.spark
-    key = f"{name}_schema"
-    stored, seen_until = None, None
-    if store.exists(key):
-        row = store.read(key).first()
-        stored = T.StructType.fromJson(json.loads(row["schema_json"]))
-        seen_until = row["files_until"]
-    lines = read_landing_batch(spark, landing_root, modified_after=seen_until)
-    inferred = infer_line_schema(lines).orderBy("first_seen_at", "column_name").collect()
-    inferred_rows = [(r["column_name"], r["data_type"]) for r in inferred]
-    newest = lines.agg(F.max("file_modified_at").alias("m")).first()["m"] if inferred else None
-    evolved = evolve_schema(evolve_schema(stored, declared) if declared else stored, schema_from_inference(inferred_rows))
-    until = max([t for t in (seen_until, newest) if t is not None], default=None)
-    if stored is None or evolved != stored or until != seen_until:
-        store.replace(
-            key,
-            spark.createDataFrame([(evolved.json(), until)], "schema_json string, files_until timestamp_ntz"),
-            files=1,
-        )
+    stored, seen_until = other_fields(spark, out_root, name)
+    rows = spark.read.parquet(f"{out_root}/{name}_bronze").where(F.col(OTHER_FIELDS).isNotNull())
+    if seen_until is not None:
+        rows = rows.where((F.col("_ingestion_date") >= F.lit(seen_until.date())) & (F.col("_ingestion_timestamp") > F.lit(seen_until).cast("timestamp_ntz")))
+    until = rows.agg(F.max("_ingestion_timestamp").alias("t")).first()["t"]
+    if until is None:
+        return stored
+    inferred = infer_line_schema(rows, OTHER_FIELDS, "_ingestion_timestamp").orderBy("first_seen_at", "column_name").collect()
+    evolved = evolve_schema(stored, schema_from_inference([(r["column_name"], r["data_type"]) for r in inferred]))
+    _schemas(spark, out_root).replace(
+        f"{name}_schema", spark.createDataFrame([(evolved.json(), until)], "schema_json string, rows_until timestamp_ntz"), files=1
+    )
     return evolved
 
 
@@ -112,16 +126,12 @@ def bronze_flow(
     landing_root: str,
     out_root: str,
     name: str = "events",
-    schema: T.StructType | None = EVENT_SCHEMA,
+    schema: T.StructType = EVENT_SCHEMA,
     rules: list[Rule] = EVENT_RULES,
-    evolve: bool = True,
     max_files_per_trigger: int | None = 10_000,
     processing_time: str | None = None,
 ) -> BronzeQueries:
     """Start the bronze and quarantine streams over ``landing_root``; returns both queries."""
-    store = TableStore(spark, f"{out_root}/_schemas", register_in_catalog=False)
-    if evolve:
-        schema = resolve_schema(store, name, landing_root, schema)
     lines = read_landing_stream(spark, landing_root, max_files_per_trigger)
     frame = bronze_frame(lines, schema, rules, name)
     valid = frame.filter(~F.col("_quarantined")).drop("_quarantined", "_quarantine_reason")
@@ -139,15 +149,27 @@ def bronze_flow(
         return w.start(f"{out_root}/{table}")
 
     return BronzeQueries(
+        spark=spark,
         bronze=sink(valid, f"{name}_bronze", ["_ingestion_date"]),
         quarantine=sink(rejected, f"{name}_quarantine", None),
+        out_root=out_root,
+        name=name,
     )
 
 
 def read_bronze(spark: SparkSession, out_root: str, name: str = "events") -> tuple[DataFrame, DataFrame]:
-    """The bronze and quarantine tables written by ``bronze_flow`` (newer columns merged in)."""
-    reader = spark.read.option("mergeSchema", "true")
-    return reader.parquet(f"{out_root}/{name}_bronze"), reader.parquet(f"{out_root}/{name}_quarantine")
+    """The bronze and quarantine tables written by ``bronze_flow``, with a column for each undeclared key.
+
+    A key whose name equals another column's but for case stays in ``_other_fields`` only.
+    """
+    tables = [spark.read.parquet(f"{out_root}/{name}_{part}") for part in ("bronze", "quarantine")]
+    taken, columns = {c.lower() for t in tables for c in t.columns}, {}
+    for field in other_fields(spark, out_root, name)[0].fields:
+        if field.name.lower() not in taken:
+            taken.add(field.name.lower())
+            value = F.try_element_at(F.from_json(OTHER_FIELDS, "map<string,variant>"), F.lit(field.name))
+            columns[field.name] = F.try_variant_get(value, "$", field.dataType.simpleString())
+    return tables[0].withColumns(columns), tables[1].withColumns(columns)
 
 
 def ingest_events(spark: SparkSession, landing_root: str, out_root: str, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import marts, quality
+from ledgerlake.operators import marts, purchases, quality
 from ledgerlake.operators.cleanse import standardize_types
 from ledgerlake.operators.history import dedup_latest
 from ledgerlake.operators.upkeep import compact_table
@@ -261,3 +261,13 @@ def merchant_risk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_segment_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many customers moved between CRM segments each month, from the type-2 history."""
     return marts.segment_moves(read_source(spark, source_dir, "customer_silver"))
+
+
+def revenue_by_segment_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue by the CRM segment each customer belonged to when buying."""
+    return purchases.revenue_by_segment(read_source(spark, source_dir, "txn_bronze"), read_source(spark, source_dir, "customer_silver"))
+
+
+def merchant_onboarding_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly active merchants and revenue by onboarding month."""
+    return purchases.onboarding_cohorts(read_source(spark, source_dir, "txn_bronze"), read_source(spark, source_dir, "merchants"))

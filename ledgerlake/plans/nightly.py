@@ -123,7 +123,7 @@ def nightly_run(
     """Run every stage in order under the run lock; returns the step report."""
     store = TableStore(spark, f"{root}/tables")
     report = RunReport()
-    with exclusive_lock(spark, f"{root}/_run.lock"):
+    with exclusive_lock(spark, f"{root}/locks"):
 
         def ingest() -> int:
             bronze.bronze_flow(spark, landing_root, f"{root}/bronze").await_all()

@@ -897,3 +897,84 @@ SELECT CAST(check_no AS INTEGER) AS check_no, expectation, "column", success, CA
        CAST(unexpected_count AS BIGINT) AS unexpected_count, CAST(observed_value AS DOUBLE) AS observed_value
 FROM checks
 """
+
+TIMED_TRANSACTIONS_CTE = """
+WITH txns AS (
+    SELECT transaction_id, customer_id, merchant_id,
+           try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS t,
+           TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount
+    FROM txn_bronze
+    WHERE transaction_id IS NOT NULL AND transaction_id <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id
+        ORDER BY _ingestion_timestamp DESC NULLS LAST, _record_hash DESC NULLS LAST) = 1
+)
+"""
+
+TRANSACTION_FEATURES_SQL = TIMED_TRANSACTIONS_CTE + """
+, signups AS (
+    SELECT customer_id, min(signup_date) AS signup_date FROM customer_silver GROUP BY customer_id
+), dated AS (
+    SELECT transaction_id,
+           count(*) OVER day AS n,
+           CAST(sum(amount) OVER month AS DOUBLE) / nullif(count(amount) OVER month, 0) AS mean
+    FROM txns WHERE t IS NOT NULL AND customer_id IS NOT NULL
+    WINDOW day AS (PARTITION BY customer_id ORDER BY t RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW EXCLUDE GROUP),
+           month AS (PARTITION BY customer_id ORDER BY t RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW EXCLUDE GROUP)
+)
+SELECT transaction_id, customer_id, amount, CAST(hour(t) AS INTEGER) AS hour_of_day,
+       CAST(n AS BIGINT) AS txn_count_24h, mean AS avg_amount_30d,
+       CASE WHEN mean > 0 THEN CAST(amount AS DOUBLE) / mean END AS amount_to_avg_ratio,
+       CAST(date_diff('day', signup_date, CAST(t AS DATE)) AS INTEGER) AS account_age_days
+FROM txns LEFT JOIN dated USING (transaction_id) LEFT JOIN signups USING (customer_id)
+"""
+
+REVENUE_BY_SEGMENT_SQL = TIMED_TRANSACTIONS_CTE + """
+, segmented AS (
+    SELECT x.transaction_id, arg_max(h.segment, h._valid_from) AS segment
+    FROM txns x JOIN customer_silver h
+      ON h.customer_id = x.customer_id AND h._valid_from <= x.t AND (h._valid_to IS NULL OR h._valid_to > x.t)
+    GROUP BY x.transaction_id
+)
+SELECT strftime(t, '%Y-%m') AS year_month, segment, count(*) AS transaction_count,
+       count(DISTINCT customer_id) AS buyers, CAST(sum(amount) AS DECIMAL(28,2)) AS total_revenue
+FROM txns LEFT JOIN segmented USING (transaction_id)
+GROUP BY ALL
+"""
+
+MERCHANT_ONBOARDING_COHORTS_SQL = TIMED_TRANSACTIONS_CTE + """
+, sizes AS (
+    SELECT date_trunc('month', onboarded_at) AS onboarded, count(*) AS cohort_merchants FROM merchants GROUP BY ALL
+)
+SELECT strftime(onboarded, '%Y-%m') AS onboarding_month, strftime(t, '%Y-%m') AS activity_month,
+       CAST(date_diff('month', onboarded, date_trunc('month', t)) AS INTEGER) AS months_since_onboarding,
+       any_value(cohort_merchants) AS cohort_merchants, count(DISTINCT merchant_id) AS active_merchants,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
+FROM txns JOIN merchants USING (merchant_id) JOIN sizes ON onboarded = date_trunc('month', onboarded_at)
+WHERE t IS NOT NULL
+GROUP BY onboarding_month, activity_month, months_since_onboarding
+"""
+
+LANDING_DELIVERY_REPORT_SQL = """
+WITH landed AS (
+    SELECT file_path, count(*) AS n, sum(strlen(payload) + 1) AS size FROM landing_events GROUP BY file_path
+), rows AS (
+    SELECT d.delivery_id, d.file_bytes, d.load_started_at, d.load_finished_at, f.n, f.size
+    FROM (SELECT DISTINCT * FROM landing_deliveries) d LEFT JOIN landed f USING (file_path)
+    UNION ALL
+    SELECT NULL, NULL, NULL, NULL, n, size FROM landed
+    WHERE file_path NOT IN (SELECT file_path FROM landing_deliveries)
+), per AS (
+    SELECT delivery_id, count(*) AS files, count_if(n IS NULL) AS missing_files,
+           coalesce(count_if(size <> file_bytes), 0) AS size_mismatches,
+           coalesce(sum(n), 0) AS lines, coalesce(sum(size), 0) AS landed_bytes,
+           date_diff('microsecond', min(load_started_at), max(load_finished_at)) / 1000000.0 AS load_seconds
+    FROM rows GROUP BY delivery_id
+)
+SELECT delivery_id, CAST(files AS BIGINT) AS files, CAST(missing_files AS BIGINT) AS missing_files,
+       CAST(size_mismatches AS BIGINT) AS size_mismatches, CAST(lines AS BIGINT) AS lines,
+       CAST(landed_bytes AS BIGINT) AS landed_bytes, CAST(load_seconds AS DOUBLE) AS load_seconds,
+       CASE WHEN load_seconds > 0 THEN lines / CAST(load_seconds AS DOUBLE) END AS lines_per_second,
+       CASE WHEN load_seconds > 0 THEN landed_bytes / CAST(load_seconds AS DOUBLE) END AS bytes_per_second
+FROM per
+"""

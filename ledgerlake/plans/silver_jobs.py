@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import row_hash
 from ledgerlake.operators import cleanse, history
+from ledgerlake.plans.backfill import backfill_months
 from ledgerlake.plans.silver import CUSTOMER_COLUMNS, CUSTOMERS, TRANSACTION_BUSINESS, TRANSACTIONS, merge_batch, silver_flow
 from ledgerlake.sources import TableStore, new_run_root, read_source
 from ledgerlake.sources.history_table import HistoryTable
@@ -159,3 +160,11 @@ def silver_backlog_drain(spark: SparkSession, source_dir: str, batch_size: int =
         columns=BACKLOG_COLUMNS,
     )
     return HistoryTable(store, "transactions_silver").read()
+
+
+def monthly_backfill_runs(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Back-fill the transactions month by month; one summary row per run.
+
+    With ``root`` the runs continue the tables in that folder, else they start new ones.
+    """
+    return backfill_months(spark, read_source(spark, source_dir, "txn_bronze"), root or new_run_root(spark, "backfill"))

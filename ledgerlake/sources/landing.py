@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,7 @@ EVENT_SCHEMA = T.StructType(
 )
 
 CORRUPT = "_corrupt_record"
+OTHER_FIELDS = "_other_fields"
 
 # Jackson options for strict JSON: double quotes only, no NaN or Infinity literals.
 STRICT_JSON = {
@@ -65,18 +66,26 @@ def is_json_object_text(c: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA, value_col: str = "payload") -> DataFrame:
-    """Add the declared fields and ``_corrupt_record`` to each line.
+    """Add the declared fields, ``_other_fields`` and ``_corrupt_record`` to each line.
 
     Corrupt lines (not a strict JSON object, or a wrong JSON type such as
-    text where a number is due) get NULL fields and their text in
-    ``_corrupt_record``; good lines get NULL there.
+    text where a number is due or a number where text is due) get NULL fields
+    and their text in ``_corrupt_record``; good lines get NULL there.  Keys
+    that aren't declared stay together as JSON text in ``_other_fields``, NULL
+    if there are none, so their types can change without touching a row.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(F.col(value_col), with_corrupt, STRICT_JSON)
-    bad = (~is_json_object_text(F.col(value_col))) | parsed.isNull() | parsed[CORRUPT].isNotNull()
-    fields = {f.name: F.when(~bad, parsed[f.name]) for f in schema.fields}
-    fields[CORRUPT] = F.when(bad, F.col(value_col))
-    return lines.withColumn("_bad", bad).withColumns(fields).drop("_bad")
+    values = F.from_json(F.col(value_col), "map<string,variant>", STRICT_JSON)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    # the JSON reader would turn any value into text
+    not_text = F.exists(F.array(*[F.schema_of_variant(F.try_element_at("_values", F.lit(name))) for name in texts]), lambda k: ~k.isin("STRING", "VOID"))
+    bad = (~is_json_object_text(F.col(value_col))) | parsed.isNull() | parsed[CORRUPT].isNotNull() | F.coalesce(not_text, F.lit(False))
+    others = F.map_filter("_values", lambda k, _: ~k.isin([f.name for f in schema.fields]))
+    fields = {f.name: F.when(~F.col("_bad"), parsed[f.name]) for f in schema.fields}
+    fields[OTHER_FIELDS] = F.when(~F.col("_bad") & (F.size(others) > 0), F.to_json(others))
+    fields[CORRUPT] = F.when(F.col("_bad"), F.col(value_col))
+    return lines.withColumn("_values", values).withColumn("_bad", bad).withColumns(fields).drop("_bad", "_values")
 
 
 def split_lines(files: DataFrame, text_col: str = "value") -> DataFrame:
@@ -112,8 +121,9 @@ def read_landing_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     Columns: ``file_path`` (relative to ``root``), ``file_modified_at``,
     ``line_no`` and ``payload``.  Files are taken oldest first; each file is
     read once, and a restart with the same checkpoint reads only new files.
+    A file may be up to a year older than the newest one, and is read all the same.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").option("maxFileAge", "365d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(root).withColumns(_file_columns(root))
@@ -228,12 +238,48 @@ def infer_line_schema(lines: DataFrame, value_col: str = "payload", time_col: st
     )
 
 
+def schema_changes(lines: DataFrame, value_col: str = "payload") -> DataFrame:
+    """Which delivered file added a key or widened its type, in order of modification time and path.
+
+    A type can only change where a key appears with a new kind of value, so
+    one value of each kind, from the first file that holds it, is all that the
+    running merge has to see.  Keys and inner fields that were only NULL so far
+    have no type yet.
+    """
+    file = F.struct(F.col("file_modified_at").alias("changed_at"), F.col("file_path").alias("source_file"))
+    maps = lines.filter(is_json_object_text(F.col(value_col))).select(
+        file.alias("file"), F.explode(F.from_json(value_col, "map<string,variant>", STRICT_JSON)).alias("column_name", "value")
+    )
+    kind = F.regexp_replace(F.schema_of_variant("value"), r"DECIMAL\(\d+,\d+\)", "DOUBLE")
+    typed = maps.withColumn("kind", kind).where("value is not null and kind != 'VOID'")
+    first = typed.groupBy("column_name", "kind").agg(F.min("file").alias("file"), F.min_by("value", "file").alias("value"))
+    per_key = Window.partitionBy("column_name").orderBy("file")
+    merged = F.regexp_replace(F.schema_of_variant_agg("value").over(per_key), r"[^<>, ]+: VOID(, )?", "")
+    types = first.select("column_name", "file", spark_type_name(F.regexp_replace(merged, ", >", ">")).alias("new_type")).distinct()
+    changes = types.withColumn("old_type", F.lag("new_type").over(per_key)).where("old_type is null or old_type != new_type")
+    return changes.select("column_name", "file.source_file", F.col("file.changed_at").cast("timestamp_ntz").alias("changed_at"), "old_type", "new_type")
+
+
+def widened(old: T.DataType, new: T.DataType) -> T.DataType:
+    """The narrowest type that holds the values of both."""
+    if old == new:
+        return old
+    if {type(old), type(new)} == {T.LongType, T.DoubleType}:
+        return T.DoubleType()
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        return T.StructType(sorted(evolve_schema(old, new).fields, key=lambda f: f.name))
+    if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
+        return T.ArrayType(widened(old.elementType, new.elementType))
+    return T.StringType()
+
+
 def evolve_schema(stored: T.StructType | None, inferred: T.StructType) -> T.StructType:
-    """Add the inferred columns that ``stored`` lacks; never drop or narrow a stored column."""
+    """Add the inferred columns that ``stored`` lacks and widen those it has; never drop or narrow one."""
     if stored is None:
         return inferred
-    have = {f.name for f in stored.fields}
-    return T.StructType(list(stored.fields) + [f for f in inferred.fields if f.name not in have])
+    found = {f.name: f.dataType for f in inferred.fields}
+    kept = [T.StructField(f.name, widened(f.dataType, found.pop(f.name, f.dataType))) for f in stored.fields]
+    return T.StructType(kept + [T.StructField(name, kind) for name, kind in found.items()])
 
 
 def schema_from_inference(rows: list[tuple[str, str]]) -> T.StructType:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import uuid
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,21 +74,42 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-@contextmanager
-def exclusive_lock(spark: SparkSession, path: str):
-    """Hold a lock file at ``path`` for the duration of a block.
-
-    Creating the file fails when it already exists, so a second holder is
-    refused; the file this block created is removed when the block ends.
-    """
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create a small file holding the current time; fails if it exists."""
     fs, p = _fs_path(spark, path)
     out = fs.create(p, False)
     out.write(bytearray(datetime.now(timezone.utc).isoformat().encode("utf-8")))
     out.close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+@contextmanager
+def exclusive_lock(spark: SparkSession, folder: str, stale_after: timedelta = timedelta(hours=24)):
+    """Hold a lock in ``folder`` for the duration of a block; a second holder is refused.
+
+    Each holder creates the file with the next number, which only one can do,
+    and marks it as released at the end.  A lock that a killed run left behind
+    counts no longer once it is older than ``stale_after``, so that has to be
+    longer than any run.
+    """
+    files = set(list_children(spark, folder))
+    held = [int(f) for f in files if f.isdigit()]
+    last = max(held, default=0)
+    if last and f"{last}.released" not in files:
+        fs, p = _fs_path(spark, f"{folder}/{last}")
+        age = timedelta(milliseconds=datetime.now(timezone.utc).timestamp() * 1000 - fs.getFileStatus(p).getModificationTime())
+        if age < stale_after:
+            raise RuntimeError(f"another run holds {folder}/{last}, since {age}")
+    create_marker(spark, f"{folder}/{last + 1}")
     try:
         yield
     finally:
-        fs.delete(p, False)
+        create_marker(spark, f"{folder}/{last + 1}.released")
 
 
 # -- versioned tables ----------------------------------------------------------
