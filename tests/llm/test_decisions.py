@@ -8,6 +8,7 @@ import random
 import pytest
 
 from ledgerlake.llm import exact_dedup, licenses, near_dedup, packing, passage_dedup, personal_data, quality, toxicity, word_bpe
+from ledgerlake.llm.common import numbered
 from ledgerlake.llm.components import components
 
 SCHEMA = "doc_id long, text string, kept string, row string"
@@ -125,6 +126,18 @@ def test_toxicity_on_held_out_documents(spark):
     assert hits >= 0.85 * sum(r.predicted for r in scored)
 
 
+def test_long_clean_documents_are_not_toxic(spark):
+    """Texts joined from many clean documents are flagged no more often than single ones."""
+    docs, labels = (spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet")) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(numbered(docs), labels)
+    clean = [r.text or "" for r in docs.join(labels.where("toxic = 0"), "doc_id").select("text").collect()]
+    draw = random.Random(2)
+    for n in (20, 100):
+        joined = [" ".join(draw.choices(clean, k=n)) for _ in range(50)]
+        assert not any(model.score(model.evidence(text)) >= toxicity.THRESHOLD for text in joined)
+
+
+
 def test_quality_agrees_with_labels(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{source}/{t}.parquet") for t in ("documents", "labels"))
