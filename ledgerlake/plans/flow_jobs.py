@@ -33,6 +33,8 @@ def customer_360_from_feeds(spark: SparkSession, source_dir: str, as_of: dt.date
     customer_flow(
         store, read_source(spark, source_dir, "customer_bronze"), read_source(spark, source_dir, "customer_silver"), report, as_of
     )
+    if report.error:
+        raise report.error
     txns = marts.current_transactions(read_source(spark, source_dir, "txn_bronze"))
     scores = marts.rfm_scores(marts.rfm_base(txns, jobs.MART_AS_OF))
     store.replace("customer_360", marts.customer_360(store.read("customer_silver"), scores))

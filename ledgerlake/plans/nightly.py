@@ -1,11 +1,9 @@
 """The scheduled runs: files to bronze, bronze to silver, silver to the marts,
 the quality gate, model training and table upkeep, in that order.
 
-Stages share only tables.  Each run holds an exclusive lock file under its
-root for its whole duration, so two runs never overlap.  A failed quality
-gate stops training, after its report row is written, but not upkeep.  The
-run's report says which steps ran, how many rows each produced and why the
-run stopped; it is written to ``run_report``, and then a step's error is raised.
+Tasks share only tables.  Each run holds a lock under its root for its whole
+duration, so two runs never overlap.  A failed quality gate stops training,
+after its report row is written, but not upkeep.
 """
 
 from __future__ import annotations
@@ -16,13 +14,11 @@ import traceback
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlake.operators import marts, ml, quality
+from ledgerlake.operators import marts, quality
 from ledgerlake.operators.quality import QualityGateError
-from ledgerlake.plans import bronze, jobs, upkeep_jobs
-from ledgerlake.plans.ml_jobs import SEED
-from ledgerlake.plans.silver import CUSTOMER_COLUMNS, CUSTOMERS, TRANSACTIONS, merge_batch, silver_flow
+from ledgerlake.plans import bronze, jobs, ml_jobs, upkeep_jobs
+from ledgerlake.plans.silver import CUSTOMER_COLUMNS, CUSTOMERS, EVENT_COLUMNS, EVENTS, TRANSACTIONS, Feed, merge_batch, silver_flow
 from ledgerlake.sources import TableStore
 from ledgerlake.sources.history_table import HistoryTable
 from ledgerlake.sources.tables import exclusive_lock
@@ -112,6 +108,38 @@ def customer_flow(store: TableStore, customer_bronze: DataFrame, customer_silver
     report.step("silver", "customer_silver", merge)
 
 
+class Tasks:
+    """Runs tasks in order and notes each table they write.
+
+    A failed quality gate fails its task, and tasks that need it are skipped.
+    Any other error ends the run.
+    """
+
+    def __init__(self):
+        self.status: dict[str, str] = {}
+        self.rows: list[tuple] = []
+
+    def run(self, task: str, needs: str | None, tables: dict[str, Callable[[], DataFrame]]) -> None:
+        """``tables`` maps each table to a function that writes it and returns it as written."""
+        self.status[task] = "succeeded" if needs is None or self.status[needs] == "succeeded" else "skipped"
+        for table, write in tables.items():
+            count = None
+            if self.status[task] != "skipped":
+                try:
+                    count = write().count()
+                except FailedGate as gate:
+                    self.status[task], count = "failed", gate.reports.count()
+            self.rows.append((task, table, self.status[task], count))
+
+
+class FailedGate(Exception):
+    """A quality check failed; ``reports`` is the table that says so."""
+
+    def __init__(self, reports: DataFrame):
+        super().__init__("quality checks failed")
+        self.reports = reports
+
+
 def nightly_run(
     spark: SparkSession,
     root: str,
@@ -119,58 +147,73 @@ def nightly_run(
     tables: dict[str, DataFrame],
     as_of: dt.datetime = dt.datetime(2025, 7, 1),
     trials: int = 30,
+    stale_after: dt.timedelta = dt.timedelta(hours=24),
 ) -> DataFrame:
-    """Run every stage in order under the run lock; returns the step report."""
+    """The scheduled run: bronze, silver, marts, upkeep and, past the quality gate, model training.
+
+    Returns ``task, table_name, status, rows`` for each table.  All tables lie
+    under ``root`` and are continued by the next run.  A second run is refused
+    while one is active; the lock of a killed run ends after ``stale_after``.
+    """
     store = TableStore(spark, f"{root}/tables")
-    report = RunReport()
-    with exclusive_lock(spark, f"{root}/locks"):
-
-        def ingest() -> int:
-            bronze.bronze_flow(spark, landing_root, f"{root}/bronze").await_all()
-            good, bad = bronze.read_bronze(spark, f"{root}/bronze")
-            return good.count() + bad.count()
-
-        report.step("bronze", "events_bronze", ingest)
-        customer_flow(store, tables["customer_bronze"], tables["customer_silver"], report, as_of)
-        if not report.stopped:
-            transaction_flow(spark, store, tables["txn_bronze"], store.read("customer_silver"), report, as_of.date(), jobs.KPI_AS_OF)
-
-        def gate() -> int:
-            silver = HistoryTable(store, "transactions_silver").current()
-            checks = quality.silver_suite("transaction_id", "transaction_date", "amount")
+    tasks = Tasks()
+
+    def history_of(name: str, source: DataFrame, feed: Feed, columns: list[str]) -> DataFrame:
+        silver_flow(store, source, name, feed, batch_size=None, change_time=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), columns=columns)
+        return HistoryTable(store, name).read()
+
+    def customers() -> DataFrame:
+        before = store.read("customers_silver") if store.exists("customers_silver") else tables["customer_silver"]
+        return replaced("customers_silver", merge_batch(before, CUSTOMERS.batch(tables["customer_bronze"]), CUSTOMERS, as_of, CUSTOMER_COLUMNS))
+
+    def replaced(name: str, df: DataFrame) -> DataFrame:
+        store.replace(name, df, rebalance=True)
+        return store.read(name)
+
+    def txns() -> DataFrame:
+        return marts.open_transactions(HistoryTable(store, "transactions_silver").current())
+
+    def gate() -> DataFrame:
+        silver = HistoryTable(store, "transactions_silver").current()
+        checks = quality.silver_suite("transaction_id", "transaction_date", "amount")
+        try:
             jobs.run_quality_gate(store, silver, "transactions_silver", checks, fail_on_error=True)
-            return len(checks)
-
-        report.step("quality", "data_quality_runs", gate)
-
-        def train() -> int:
-            current = ml.training_set(tables["fraud_features"], ml.FEATURES)
-            split = ml.stratified_split(current, seed=SEED)
-            store.replace("fraud_split", split)
-            train_rows = store.read("fraud_split").filter(F.col("split") == "train")
-            folds = ml.stratified_split(train_rows, seed=SEED + 1, test_fraction=0.1, out="_fold", names=("fit", "validation"))
-            train_set = folds.withColumn("_validation", F.col("_fold") == "validation").drop("_fold")
-            scaling = ml.fit_scaling(train_set, ml.FEATURES)
-            results = ml.search(train_set, scaling, trials, SEED)
-            best = next(r for r in results if r["is_best"])
-            settings = ml.TreeSettings(**{k: best[k] for k in best if k in ml.TreeSettings.__dataclass_fields__}, seed=SEED)
-            model = ml.fit_gbt(train_set, scaling, settings, validation_col="_validation")
-            model.save(f"{root}/models/fraud_gbt")
-            return len(results)
-
-        report.step("ml", "fraud_gbt", train)
-
-        def upkeep() -> int:
-            out = upkeep_jobs.maintenance_flow(
-                TableStore(spark, f"{root}/maintained"),
-                {"customer_silver": store.read("customer_silver"), "fraud_features": tables["fraud_features"]},
-                upkeep_jobs.MAINTENANCE_CONFIG,
-                as_of,
-            )
-            return out.count()
-
-        report.step("upkeep", "maintenance", upkeep, despite_gate=True)
-        store.replace("run_report", report.frame(spark), files=1)
-    if report.error:
-        raise report.error
-    return report.frame(spark)
+        except QualityGateError as failed:
+            raise FailedGate(store.read(jobs.QUALITY_REPORT_TABLE)) from failed
+        return store.read(jobs.QUALITY_REPORT_TABLE)
+
+    def trained() -> DataFrame:
+        run = ml_jobs.FraudRun(spark, features=tables["fraud_features"], root=f"{root}/models")
+        ml_jobs.train_and_record(run, trials)
+        return run.store.read("model_runs")
+
+    def maintained(name: str, table: Callable[[], DataFrame]) -> DataFrame:
+        kept = TableStore(spark, f"{root}/maintained")
+        config = [target for target in upkeep_jobs.MAINTENANCE_CONFIG if target.name == name]
+        upkeep_jobs.maintenance_flow(kept, {name: table()}, config, as_of)
+        return kept.read(name)
+
+    with exclusive_lock(spark, f"{root}/locks", stale_after):
+        bronze.bronze_flow(spark, landing_root, f"{root}/bronze").await_all()
+        good, bad = bronze.read_bronze(spark, f"{root}/bronze")
+        tasks.run("ingest_bronze", None, {"events_bronze": lambda: good, "events_quarantine": lambda: bad})
+        tasks.run("transform_silver", "ingest_bronze", {
+            "events_silver": lambda: history_of("events_silver", good, EVENTS, EVENT_COLUMNS),
+            "transactions_silver": lambda: history_of("transactions_silver", tables["txn_bronze"], TRANSACTIONS, TRANSACTIONS.columns),
+            "customers_silver": customers,
+        })
+        tasks.run("build_gold", "transform_silver", {
+            "daily_revenue_summary": lambda: replaced("daily_revenue_summary", marts.daily_revenue(txns())),
+            "customer_360": lambda: replaced(
+                "customer_360", marts.customer_360(store.read("customers_silver"), marts.rfm_scores(marts.rfm_base(txns(), as_of.date())))
+            ),
+            "product_performance": lambda: replaced("product_performance", marts.product_performance(marts.product_monthly(txns()))),
+            "operational_kpis": lambda: replaced("operational_kpis", marts.operational_kpis(txns(), jobs.KPI_AS_OF)),
+        })
+        tasks.run("data_quality_gate", "build_gold", {jobs.QUALITY_REPORT_TABLE: gate})
+        tasks.run("train_model", "data_quality_gate", {"model_runs": trained})
+        tasks.run("maintenance", "build_gold", {
+            "customers_silver": lambda: maintained("customer_silver", lambda: store.read("customers_silver")),
+            "fraud_features": lambda: maintained("fraud_features", lambda: tables["fraud_features"]),
+        })
+    return spark.createDataFrame(tasks.rows, "task string, table_name string, status string, rows bigint")

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import backfill
+from ledgerlake.plans import backfill, nightly
 from ledgerlake.sources import keyed_history, read_source
 from ledgerlake.sources.keyed_history import KeyedHistory
 from ledgerlake.sources.tables import exclusive_lock
@@ -93,3 +93,19 @@ def test_backfill_continues_repeats_and_equals_one_run(spark, odd_dir, tmp_path)
     columns = ["transaction_id", *backfill.TRANSACTIONS.tracked]
     at_once = backfill.TRANSACTIONS.batch(bronze.where("_ingestion_date < '2025-05-01'")).select(*columns)
     assert sorted(map(str, silver.current().select(*columns).collect())) == sorted(map(str, at_once.collect()))
+
+
+def test_two_nightly_runs_share_reports_and_models(spark, small_dir, tmp_path):
+    """On rows that pass the gate, each run adds one quality report and one model."""
+    names = ("txn_bronze", "customer_bronze", "customer_silver", "fraud_features")
+    tables = {name: read_source(spark, small_dir, name) for name in names}
+    tables["txn_bronze"] = tables["txn_bronze"].where("amount between 0 and 1000000 and transaction_date like '____-__-__ __:__:__'")
+    os.makedirs(f"{tmp_path}/landing/events")
+    for run in (1, 2):
+        with open(f"{tmp_path}/landing/events/{run}.json", "w", encoding="utf-8") as file:  # a made-up event per run
+            file.write('{"id": "e%d", "event_time": "2025-01-01 00:00:00", "amount": 1.5}\nbroken\n' % run)
+        report = nightly.nightly_run(spark, str(tmp_path / "root"), str(tmp_path / "landing"), tables, trials=1)
+        rows = {(r["task"], r["table_name"]): (r["status"], r["rows"]) for r in report.collect()}
+        assert {status for status, _ in rows.values()} == {"succeeded"}
+        assert rows["data_quality_gate", "data_quality_runs"][1] == rows["train_model", "model_runs"][1] == run
+        assert rows["ingest_bronze", "events_bronze"][1] == rows["transform_silver", "events_silver"][1] == run
