@@ -296,6 +296,22 @@ def purge_history(history: DataFrame, t: dt.datetime, retain_hours: float) -> Da
     )
 
 
+def rebuild_history(states: DataFrame, key: str, time: str, tracked: Sequence[str], priority: Sequence[Column]) -> DataFrame:
+    """A clean type-2 history from all known states of each key, in order of their own time.
+
+    Per key and time the state that comes first in ``priority`` counts.  A
+    state that repeats the tracked values before it opens no version.
+    """
+    first = Window.partitionBy(key, time).orderBy(*priority)
+    in_order = Window.partitionBy(key).orderBy(time)
+    single = states.withColumn("_place", F.row_number().over(first)).where("_place = 1").withColumn("_checksum", row_hash(list(tracked)))
+    # hashes tell NULL from text, as the hashed JSON leaves NULL fields out
+    changed = single.withColumn("_before", F.lag("_checksum").over(in_order)).where("_before is null or _before != _checksum")
+    return changed.withColumns({"_valid_from": F.col(time), "_valid_to": F.lead(time).over(in_order)}).withColumn(
+        "_is_current", F.col("_valid_to").isNull()
+    ).drop("_place", "_before")
+
+
 def version_audit(history: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """Broken type-2 invariants per key, one row per (key, problem) with the rows involved.
 

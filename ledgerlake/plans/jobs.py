@@ -271,3 +271,8 @@ def revenue_by_segment_at_purchase(spark: SparkSession, source_dir: str) -> Data
 def merchant_onboarding_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly active merchants and revenue by onboarding month."""
     return purchases.onboarding_cohorts(read_source(spark, source_dir, "txn_bronze"), read_source(spark, source_dir, "merchants"))
+
+
+def daily_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ingestion day, the purchase days whose published revenue changed, before and after."""
+    return marts.revenue_restatements(read_source(spark, source_dir, "txn_bronze"))

@@ -978,3 +978,58 @@ SELECT delivery_id, CAST(files AS BIGINT) AS files, CAST(missing_files AS BIGINT
        CASE WHEN load_seconds > 0 THEN landed_bytes / CAST(load_seconds AS DOUBLE) END AS bytes_per_second
 FROM per
 """
+
+DAILY_REVENUE_RESTATEMENTS_SQL = """
+WITH daily AS (
+    SELECT transaction_id, CAST(_ingestion_timestamp AS DATE) AS seen, status,
+           CAST(try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS transaction_date,
+           TRY_CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) AS amount
+    FROM txn_bronze WHERE transaction_id IS NOT NULL AND transaction_id <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id, CAST(_ingestion_timestamp AS DATE) ORDER BY _ingestion_timestamp DESC, _record_hash DESC) = 1
+), versions AS (
+    SELECT *, lead(seen) OVER (PARTITION BY transaction_id ORDER BY seen) AS replaced FROM daily
+), days AS (SELECT DISTINCT seen AS changed_on FROM daily), dates AS (SELECT DISTINCT transaction_date FROM daily),
+states AS (
+    SELECT d.transaction_date, changed_on, count(transaction_id) AS n, sum(amount) AS revenue,
+           sum(amount) - coalesce(sum(amount) FILTER (status = 'refunded'), 0) AS net
+    FROM dates d CROSS JOIN days
+    LEFT JOIN versions v ON v.transaction_date IS NOT DISTINCT FROM d.transaction_date
+        AND seen <= changed_on AND (replaced IS NULL OR replaced > changed_on)
+    GROUP BY ALL
+), compared AS (
+    SELECT *, coalesce(lag(n) OVER w, 0) AS n0, lag(revenue) OVER w AS revenue0, lag(net) OVER w AS net0
+    FROM states WINDOW w AS (PARTITION BY transaction_date ORDER BY changed_on)
+)
+SELECT transaction_date, changed_on, CAST(n0 AS BIGINT) AS previous_count, CAST(n AS BIGINT) AS transaction_count,
+       CAST(revenue0 AS DECIMAL(28,2)) AS previous_revenue, CAST(revenue AS DECIMAL(28,2)) AS total_revenue,
+       CAST(net0 AS DECIMAL(29,2)) AS previous_net_revenue, CAST(net AS DECIMAL(29,2)) AS net_revenue
+FROM compared
+WHERE n IS DISTINCT FROM n0 OR revenue IS DISTINCT FROM revenue0 OR net IS DISTINCT FROM net0
+"""
+
+CUSTOMER_HISTORY_REBUILD_SQL = f"""
+WITH states AS (
+    SELECT customer_id, full_name, lower(trim(email, ' ')) AS email, region, segment, signup_date, updated_at,
+           1 AS source, _valid_from AS seen, '' AS hash
+    FROM customer_silver WHERE customer_id IS NOT NULL
+    UNION ALL
+    SELECT customer_id, full_name, lower(trim(email, ' ')), region, segment,
+           CAST(try_strptime(signup_date, '%Y-%m-%d') AS DATE),
+           coalesce(try_strptime(updated_at, '%Y-%m-%d %H:%M:%S'), _ingestion_timestamp), 0, _ingestion_timestamp, _record_hash
+    FROM customer_bronze WHERE customer_id IS NOT NULL
+), single AS (
+    SELECT * FROM states
+    QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY source, seen DESC, hash DESC) = 1
+), changed AS (
+    SELECT * FROM single
+    WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
+    QUALIFY lag(1) OVER w IS NULL OR lag(full_name) OVER w IS DISTINCT FROM full_name OR lag(email) OVER w IS DISTINCT FROM email
+        OR lag(region) OVER w IS DISTINCT FROM region OR lag(segment) OVER w IS DISTINCT FROM segment
+)
+SELECT customer_id, full_name, email, region, segment, signup_date, updated_at, updated_at AS _valid_from,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS _valid_to,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS _is_current,
+       {CUSTOMER_TRACKED_HASH} AS _checksum
+FROM changed
+"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import row_hash
+from ledgerlake.functions.columns import normalize_email, parse_date, parse_timestamp, row_hash
 from ledgerlake.operators import cleanse, history
 from ledgerlake.plans.backfill import backfill_months
 from ledgerlake.plans.silver import CUSTOMER_COLUMNS, CUSTOMERS, TRANSACTION_BUSINESS, TRANSACTIONS, merge_batch, silver_flow
@@ -168,3 +168,21 @@ def monthly_backfill_runs(spark: SparkSession, source_dir: str, root: str | None
     With ``root`` the runs continue the tables in that folder, else they start new ones.
     """
     return backfill_months(spark, read_source(spark, source_dir, "txn_bronze"), root or new_run_root(spark, "backfill"))
+
+
+def customer_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the customer history from its versions and the whole change feed, in order of source change.
+
+    The new table replaces the stored one only once it is written in full.
+    """
+    stored = read_source(spark, source_dir, "customer_silver").select(*CUSTOMER_COLUMNS, F.lit(1).alias("_source"), F.col("_valid_from").alias("_seen"), F.lit("").alias("_hash"))
+    feed = read_source(spark, source_dir, "customer_bronze").withColumns(
+        {"signup_date": parse_date("signup_date"), "updated_at": F.coalesce(parse_timestamp("updated_at"), "_ingestion_timestamp")}
+    )
+    feed = feed.select(*CUSTOMER_COLUMNS, F.lit(0).alias("_source"), F.col("_ingestion_timestamp").alias("_seen"), F.col("_record_hash").alias("_hash"))
+    states = feed.unionByName(stored).where(F.col("customer_id").isNotNull()).withColumn("email", normalize_email("email"))
+    priority = [F.col("_source"), F.col("_seen").desc(), F.col("_hash").desc()]
+    rebuilt = history.rebuild_history(states, "customer_id", "updated_at", CUSTOMERS.tracked, priority)
+    store = TableStore(spark, new_run_root(spark, "silver"))
+    store.replace("customer_silver", rebuilt.select(*CUSTOMER_COLUMNS, *history.SCD2_COLUMNS))
+    return store.read("customer_silver")
