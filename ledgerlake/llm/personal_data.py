@@ -272,9 +272,11 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Where spans overlap, the first is masked whole and the rest from where it ends.
     """
-    found = find_spans(docs, fit_span_model(docs, text_col), text_col)
+    # the row travels as one column, so no column of its own can be mistaken for the spans
+    rows = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text"))
+    found = find_spans(rows, fit_span_model(docs, text_col), "_text")
     names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
-    text = F.col(text_col)
+    text = F.col("_text")
     # the end of what is masked before each span, then the text between and the mask
     ends = F.aggregate(
         "_spans",
@@ -287,4 +289,5 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         lambda s, i: F.concat(F.substr(text, F.get("_ends", i) + 1, F.greatest(s.start - F.get("_ends", i), F.lit(0))), F.get(names, s.kind)),
     )
     masked = F.concat(F.array_join(pieces, ""), F.substr(text, F.element_at("_ends", -1) + 1))
-    return marked.select(*[F.when(F.size("_spans") > 0, masked).otherwise(text).alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    whole = F.when(F.size("_spans") > 0, masked).otherwise(text)
+    return marked.select(*[whole.alias(c) if c == text_col else F.col("_row").getField(c).alias(c) for c in docs.columns])

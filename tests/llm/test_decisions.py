@@ -117,6 +117,15 @@ def test_masking(spark):
     assert {r.doc_id: r.text for r in masked.collect()} == {0: "Mail <email> or pay <card> now", 1: "plain", 2: None}
 
 
+def test_masking_keeps_columns_with_clashing_names(spark):
+    # made up for the test: an address in a table whose columns are called like the operator's own
+    rows = [(1, "to a@b.example.org", "x", 2, 3.5, True), (2, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _base string, _spans long, _ends double, _row boolean")
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect())) == [(1, "to <email>", "x", 2, 3.5, True), rows[1]]
+
+
 def test_toxicity_on_held_out_documents(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{source}/{t}.parquet") for t in ("documents", "labels"))
