@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,13 @@ from ledgerlake.sources.landing import (
     infer_line_schema,
     parse_lines,
     read_landing_stream,
+    repaired_line,
     schema_from_inference,
 )
-from ledgerlake.sources.tables import TableStore
+from ledgerlake.sources.tables import TableStore, path_exists
+
+# What tells landing lines apart.
+LINE = ["_source_file", "_source_line"]
 
 BRONZE_OUTPUT = [
     "_corrupt_record", "_source_file", "_source_name", "_ingestion_timestamp", "_ingestion_date", "_record_hash",
@@ -161,8 +166,12 @@ def read_bronze(spark: SparkSession, out_root: str, name: str = "events") -> tup
     """The bronze and quarantine tables written by ``bronze_flow``, with a column for each undeclared key.
 
     A key whose name equals another column's but for case stays in ``_other_fields`` only.
+    Lines that ``replay_quarantine`` repaired belong to bronze.
     """
     tables = [spark.read.parquet(f"{out_root}/{name}_{part}") for part in ("bronze", "quarantine")]
+    if path_exists(spark, f"{out_root}/{name}_replayed"):
+        replayed = spark.read.parquet(f"{out_root}/{name}_replayed")
+        tables = [tables[0].unionByName(replayed), tables[1].join(replayed.select(*LINE), LINE, "left_anti")]
     taken, columns = {c.lower() for t in tables for c in t.columns}, {}
     for field in other_fields(spark, out_root, name)[0].fields:
         if field.name.lower() not in taken:
@@ -172,6 +181,38 @@ def read_bronze(spark: SparkSession, out_root: str, name: str = "events") -> tup
     return tables[0].withColumns(columns), tables[1].withColumns(columns)
 
 
+def replay_quarantine(
+    spark: SparkSession, out_root: str, name: str = "events", schema: T.StructType = EVENT_SCHEMA, rules: list[Rule] = EVENT_RULES
+) -> DataFrame:
+    """Repair quarantined lines that are wrong only in form, judge them again and move those that pass into bronze.
+
+    Returns every quarantined line with its fields as now read,
+    ``old_reason``, ``new_reason`` and ``repaired``.  The streams' own files stay
+    as they are: repaired lines are kept in a table beside them, and one that
+    is there no longer counts as quarantined.  So a replay that is repeated,
+    or died before that table was written, adds no line twice.
+    """
+    _, bad = read_bronze(spark, out_root, name)
+    fields = [f.name for f in schema.fields]
+    corrupt = F.col(CORRUPT).isNotNull()
+    lines = bad.where(corrupt).select(
+        F.col("_source_file").alias("file_path"), F.col("_source_modified_at").alias("file_modified_at"),
+        F.col("_source_line").alias("line_no"), repaired_line(F.col(CORRUPT)).alias("payload"),
+    )
+    again = bronze_frame(lines, schema, rules, name).withColumnRenamed("_quarantine_reason", "new_reason")
+    again = again.join(bad.select(*LINE, F.col("_quarantine_reason").alias("old_reason")), LINE)
+    same = bad.where(~corrupt).withColumns({"_quarantined": F.lit(True), "new_reason": F.col("_quarantine_reason"), "old_reason": F.col("_quarantine_reason")})
+    judged = f"{out_root}/_replays/{uuid.uuid4().hex[:12]}"
+    again.unionByName(same.select(*again.columns)).write.parquet(judged)
+
+    rows = spark.read.parquet(judged)
+    passed = rows.where(~F.col("_quarantined")).drop("_quarantined", "new_reason", "old_reason")
+    passed.write.mode("append").parquet(f"{out_root}/{name}_replayed")
+    return rows.select(
+        F.col("_source_file").alias("file_path"), F.col("_source_line").alias("line_no"), (~F.col("_quarantined")).alias("repaired"), "old_reason", "new_reason", *fields
+    )
+
+
 def ingest_events(spark: SparkSession, landing_root: str, out_root: str, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Run the bronze flow over the landing folder and return every line, valid or not.
 

@@ -88,6 +88,28 @@ def parse_lines(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA, value_col
     return lines.withColumn("_values", values).withColumn("_bad", bad).withColumns(fields).drop("_bad", "_values")
 
 
+def repaired_line(line: Column) -> Column:
+    """A corrupt line with what is wrong only in form put right: single quotes, and numbers sent as text.
+
+    Single quotes become double quotes where the line isn't a JSON object as it
+    is.  A text ``amount`` or ``customer_id`` that is all number becomes one.
+    """
+
+    def read(text: Column) -> Column:
+        return F.when(is_json_object_text(text), F.from_json(text, "map<string,variant>", STRICT_JSON))
+
+    values = F.coalesce(read(line), read(F.replace(line, F.lit("'"), F.lit('"'))))
+
+    def number(key: Column, value: Column) -> Column:
+        text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        whole = F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+        amount = F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+        found = F.when(key == "customer_id", whole.cast("variant")).when(key == "amount", amount.cast("variant"))
+        return F.coalesce(found, value)
+
+    return F.coalesce(F.to_json(F.transform_values(values, number), {"ignoreNullFields": "false"}), line)
+
+
 def split_lines(files: DataFrame, text_col: str = "value") -> DataFrame:
     """One row per line of whole-file text: ``line_no`` (1-based) and ``payload``.
 

@@ -122,3 +122,30 @@ def test_missing_short_unlisted_and_doubly_listed_files(spark):
     assert {tuple(r) for r in report.collect()} == {
         (1, 3, 1, 1, 3, 7, 2.0, 1.5, 3.5), (2, 1, 0, 0, 1, 1, 0.0, None, None), (3, 1, 1, 0, 0, 0, None, None, None), (None, 1, 0, 0, 1, 6, None, None, None)
     }
+
+
+def test_replay_repairs_form_only_and_adds_no_line_twice(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    lines = {  # line: whether a replay repairs it
+        '{"id": "a", "event_time": "t", "amount": "12.50", "customer_id": "007"}': True,
+        "{'id': 'b', 'event_time': 't', 'amount': '3', 'customer_id': null}": True,
+        '{"id": "c", "event_time": "t", "amount": "12,50"}': False,
+        '{"id": "d", "event_time": "t", "amount": "-1.5"}': False,
+        '{"id": "e", "event_time": "t", "amount": 1, "customer_id": "C-12"}': False,
+        '{"id": "", "event_time": "t", "amount": 1}': False,
+        "{broken": False,
+        "": False,
+    }
+    os.makedirs(f"{landing}/events")
+    with open(f"{landing}/events/a.json", "w", encoding="utf-8") as file:
+        file.write("\n".join([*lines, '{"id": "a", "event_time": "t", "amount": 1.0}']) + "\n")
+    bronze.bronze_flow(spark, landing, out).await_all()
+    report = {r["line_no"]: r for r in bronze.replay_quarantine(spark, out).collect()}
+    assert [report[n]["repaired"] for n in range(1, 9)] == list(lines.values()) and 9 not in report
+    assert (report[1]["amount"], report[1]["customer_id"], report[2]["amount"], report[2]["new_reason"]) == (12.5, 7, 3.0, None)
+    assert (report[4]["old_reason"], report[4]["new_reason"], report[4]["amount"]) == ("id,event_time,amount,corrupt", "amount", -1.5)
+    assert (report[6]["old_reason"], report[6]["new_reason"]) == ("id", "id") and report[7]["id"] is None
+    for _ in range(2):
+        good, bad = bronze.read_bronze(spark, out)
+        assert sorted(r["id"] for r in good.collect()) == ["a", "a", "b"] and bad.count() == 6
+        assert not any(r["repaired"] for r in bronze.replay_quarantine(spark, out).collect())
