@@ -88,6 +88,26 @@ def incremental_slice(
     )
 
 
+def rows_up_to(df: DataFrame, ts_col: str = "_ingestion_timestamp") -> DataFrame:
+    """``ts_col`` and ``rows``: for each timestamp, how many rows are as old or older."""
+    from ledgerlake.operators.ranking import running_total
+
+    counts = df.groupBy(ts_col).agg(F.count(F.lit(1)).alias("_n"))
+    return running_total(counts, [F.col(ts_col).asc()], F.col("_n"), "rows").select(ts_col, "rows")
+
+
+def next_cutoff(times: DataFrame, done: int, batch_size: int | None, ts_col: str = "_ingestion_timestamp") -> tuple[dt.datetime, int] | None:
+    """Newest timestamp of the slice that follows the first ``done`` rows, and the rows up to it; None when none are left.
+
+    ``times`` is what ``rows_up_to`` gives.  The slice is the one that ``slice_cutoff`` would take.
+    """
+    end = F.max(F.struct(ts_col, "rows"))
+    if batch_size is not None:
+        end = F.coalesce(F.min(F.when(F.col("rows") >= done + batch_size, F.struct(ts_col, "rows"))), end)
+    row = times.where(F.col("rows") > done).agg(end.alias("end")).first()["end"]
+    return None if row is None else (row[ts_col], row["rows"])
+
+
 # -- deduplication --------------------------------------------------------------
 
 

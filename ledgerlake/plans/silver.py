@@ -3,8 +3,9 @@
 A feed definition says how raw bronze rows become one typed row per key:
 key columns, tracked columns, the retyping, and the columns a silver version
 keeps.  ``silver_flow`` drains the bronze backlog into a type-2 table in
-capped slices, saving the high-water mark only after each slice's table write
-so that a crash replays at most one slice, which changes nothing.
+capped slices.  One table write merges as many of them as the table's size is
+worth, and the high-water mark is saved only after it, so that a crash replays
+at most one write, which changes nothing.
 """
 
 from __future__ import annotations
@@ -23,11 +24,16 @@ from ledgerlake.operators.history import (
     apply_changes,
     dedup_latest,
     merge_stats,
-    slice_cutoff,
+    next_cutoff,
+    rows_up_to,
 )
 from ledgerlake.sources.history_table import HistoryTable
 from ledgerlake.sources.tables import TableStore
 
+#: A merge takes waiting slices until they hold this many times the rows of the open versions, which it writes anew.
+#: So a long backlog costs little more than a single merge.
+MERGE_GROWTH = 4
+
 LINEAGE = ["_ingestion_timestamp", "_source_file", "_source_name", "_ingestion_date", "_record_hash"]
 
 
@@ -42,11 +48,15 @@ class Feed:
     order: tuple[str, ...] = ("_ingestion_timestamp",)
     ties: tuple[str, ...] = ("_record_hash",)
 
-    def batch(self, bronze: DataFrame) -> DataFrame:
-        """One typed row per key: keyed rows only, newest first by ``order``, then greatest ``ties``."""
-        latest = dedup_latest(require_keys(bronze, self.key), self.key, self.order, self.ties)
+    def batch(self, bronze: DataFrame, slice_col: str | None = None) -> DataFrame:
+        """One typed row per key: keyed rows only, newest first by ``order``, then greatest ``ties``.
+
+        With ``slice_col``, which stays a column, one per key and slice.
+        """
+        within = [slice_col] if slice_col else []
+        latest = dedup_latest(require_keys(bronze, self.key), [*self.key, *within], self.order, self.ties)
         typed = latest.withColumns({c: f(F.col(c)) for c, f in self.retype.items()})
-        return typed.select(*self.columns)
+        return typed.select(*self.columns, *within)
 
 
 TRANSACTION_BUSINESS = [
@@ -125,37 +135,42 @@ def silver_flow(
 ) -> list[dict]:
     """Drain bronze rows newer than the target's mark into the type-2 table.
 
-    Each step takes the next slice (whole ingestion timestamps, about
-    ``batch_size`` rows; all newer rows when ``batch_size`` is None),
-    deduplicates and retypes it, merges it at ``change_time`` (default: the
-    slice's newest ingestion time) into the open versions of the
-    ``HistoryTable`` ``target``, commits the next version and then the mark.
-    Returns per-round merge counts when ``with_stats`` (one extra join per
-    slice), else only each slice's mark.
+    A slice holds whole ingestion timestamps, about ``batch_size`` rows (all
+    newer rows when ``batch_size`` is None).  Each slice is deduplicated,
+    retyped and merged at ``change_time`` (default: the slice's newest
+    ingestion time) into the open versions of the ``HistoryTable`` ``target``.
+    Slices that wait are merged together, in order and with the result of
+    merging them one by one: every write repeats the open versions, so one
+    write per slice would cost the square of the backlog.  The mark is saved
+    after each write.  Returns each slice's mark; ``with_stats`` adds its merge
+    counts, for which every slice is written alone.
     """
     mark_name = f"{target}__mark"
-    slices = []
-    while max_slices is None or len(slices) < max_slices:
-        mark = read_mark(store, mark_name)
-        if batch_size is None:
-            newest = bronze.filter(F.col(ts_col) > F.lit(mark).cast("timestamp_ntz")).agg(F.max(ts_col).alias("m")).first()
-            cut = newest["m"] if newest is not None else None
-        else:
-            cut = slice_cutoff(bronze, mark, batch_size, ts_col)
-        if cut is None:
-            break
-        slice_df = bronze.filter(
-            (F.col(ts_col) > F.lit(mark).cast("timestamp_ntz")) & (F.col(ts_col) <= F.lit(cut).cast("timestamp_ntz"))
-        )
-        batch = feed.batch(slice_df)
-        table = HistoryTable(store, target)
+    mark = read_mark(store, mark_name)
+    newer = bronze.filter(F.col(ts_col) > F.lit(mark).cast("timestamp_ntz"))
+    store.replace(f"{target}__times", rows_up_to(newer, ts_col), publish=False)
+    times = store.read(f"{target}__times")
+    table = HistoryTable(store, target)
+    slices, done = [], 0
+    while True:
         current = table.current() if table.exists() else None
-        when = change_time if change_time is not None else cut
+        enough = 0 if current is None or with_stats else MERGE_GROWTH * current.count()
+        cuts, before = [], done
+        while (not cuts or done - before < enough) and (max_slices is None or len(slices) + len(cuts) < max_slices):
+            found = next_cutoff(times, done, batch_size, ts_col)
+            if found is None:
+                break
+            cut, done = found
+            cuts.append(cut)
+        if not cuts:
+            return slices
+        ends = F.array(*[F.lit(cut).cast("timestamp_ntz") for cut in cuts])
+        placed = times.select(ts_col, F.array_min(F.filter(ends, lambda end: end >= F.col(ts_col))).alias("_slice"))
+        rows = bronze.filter((F.col(ts_col) > F.lit(mark).cast("timestamp_ntz")) & (F.col(ts_col) <= ends[len(cuts) - 1]))
+        batch = feed.batch(rows.join(placed, ts_col), "_slice")
         stats = merge_stats(current, batch, feed.key, feed.tracked).first().asDict() if with_stats else {}
-        table.commit(merge_batch(current, batch, feed, when, columns))
-        save_mark(store, mark_name, cut)
-        stats.update({"mark": cut})
-        slices.append(stats)
-        if batch_size is None:
-            break
-    return slices
+        when = F.lit(change_time).cast("timestamp_ntz") if change_time is not None else F.col("_slice")
+        table.commit(apply_changes(current, batch.withColumn("_change_time", when), feed.key, feed.tracked, "_slice", "_change_time", columns or feed.columns))
+        mark = cuts[-1]
+        save_mark(store, mark_name, mark)
+        slices += [{**stats, "mark": cut} for cut in cuts]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import backfill, nightly
-from ledgerlake.sources import keyed_history, read_source
+from ledgerlake.plans.silver import Feed, silver_flow
+from ledgerlake.sources import TableStore, keyed_history, read_source
+from ledgerlake.sources.history_table import HistoryTable
 from ledgerlake.sources.keyed_history import KeyedHistory
 from ledgerlake.sources.tables import exclusive_lock
 
@@ -109,3 +112,25 @@ def test_two_nightly_runs_share_reports_and_models(spark, small_dir, tmp_path):
         assert {status for status, _ in rows.values()} == {"succeeded"}
         assert rows["data_quality_gate", "data_quality_runs"][1] == rows["train_model", "model_runs"][1] == run
         assert rows["ingest_bronze", "events_bronze"][1] == rows["transform_silver", "events_silver"][1] == run
+
+
+def test_a_long_backlog_is_drained_in_few_writes(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+    draw = random.Random(3)
+    rows = [
+        (str(draw.randrange(60)), draw.choice(["open", "paid", None]), at + dt.timedelta(hours=draw.randrange(400)), f"{i:04d}")
+        for i in range(900)
+    ]
+    bronze = spark.createDataFrame(rows, "id string, status string, _ingestion_timestamp timestamp_ntz, _record_hash string")
+    feed = Feed(key=["id"], tracked=["status"], columns=["id", "status", "_ingestion_timestamp", "_record_hash"])
+    together, alone = [TableStore(spark, f"{tmp_path}/{name}") for name in ("together", "alone")]
+    slices = silver_flow(together, bronze, "silver", feed, batch_size=20)
+    # merge counts need a write for each slice
+    assert [s["mark"] for s in silver_flow(alone, bronze, "silver", feed, batch_size=20, with_stats=True, max_slices=12)] == [s["mark"] for s in slices[:12]]
+    assert [s["mark"] for s in silver_flow(together, bronze, "silver", feed, batch_size=20)] == []
+    assert len(slices) > 35 and len(together.committed_paths("silver")) <= 8
+
+    first = silver_flow(TableStore(spark, f"{tmp_path}/first"), bronze, "silver", feed, batch_size=20, max_slices=12)
+    assert len(first) == 12
+    found = [sorted(map(str, HistoryTable(s, "silver").read().collect())) for s in (TableStore(spark, f"{tmp_path}/first"), alone)]
+    assert found[0] == found[1]
