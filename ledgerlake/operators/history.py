@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,62 +189,47 @@ def apply_changes(
     columns = list(columns)
     out_cols = columns + SCD2_COLUMNS
 
-    w = Window.partitionBy(*keys).orderBy(F.col(batch_col).asc())
-    staged = (
-        changes.withColumn("_ck", row_hash(tracked))
-        .withColumn("_prev_ck", F.lag("_ck").over(w))
-        .withColumn("_seq", F.row_number().over(w))
+    # in each key's rows, the open versions come first; changes that are dealt by key already stay where they are
+    named = [*columns, *[c for c in [*keys, *tracked] if c not in columns]]
+    rows = changes.select(
+        *named, F.lit(1).alias("_new"), F.col(batch_col).alias("_turn"), F.col(time_col).cast("timestamp_ntz").alias("_time"),
+        row_hash(tracked).alias("_ck"), *[F.lit(None).alias(c) for c in SCD2_COLUMNS],
     )
+    history = None
+    if target is not None:
+        is_open = F.coalesce(F.col("_is_current"), F.lit(False))
+        history = target.filter(~is_open).select(*out_cols)
+        rows = target.filter(is_open).repartition(*keys).select(
+            *named, F.lit(0).alias("_new"), *[F.lit(None).alias(c) for c in ("_turn", "_time", "_ck")], *SCD2_COLUMNS
+        ).unionByName(rows)
+
+    in_order = Window.partitionBy(*keys).orderBy("_new", "_turn")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_new = F.col("_new") == 1
+    staged = rows.withColumns({"_prev_ck": F.lag("_ck").over(in_order), "_first": is_new & (F.lag("_new", 1, 0).over(in_order) == 0)})
     # a run starts where the tracked values differ from the previous batch's
-    runs = staged.filter(F.col("_prev_ck").isNull() | (F.col("_prev_ck") != F.col("_ck")))
-    runs = runs.withColumn("_next_t", F.lead(time_col).over(w))
-
-    def as_versions(df: DataFrame) -> DataFrame:
-        return df.withColumns(
-            {
-                "_valid_from": F.col(time_col).cast("timestamp_ntz"),
-                "_valid_to": F.col("_next_t").cast("timestamp_ntz"),
-                "_is_current": F.col("_next_t").isNull(),
-                "_checksum": F.col("_ck"),
-            }
-        ).select(*out_cols)
-
-    if target is None:
-        return as_versions(runs)
-
-    history = target.filter(~F.coalesce(F.col("_is_current"), F.lit(False))).select(*out_cols)
-    current = target.filter(F.coalesce(F.col("_is_current"), F.lit(False)))
-
-    first = runs.filter(F.col("_seq") == 1).select(
-        *keys,
-        *[F.col(c).alias(f"_first_{c}") for c in tracked],
-        F.col(time_col).cast("timestamp_ntz").alias("_t1"),
-        F.col("_next_t").cast("timestamp_ntz").alias("_t1_end"),
-    )
-    joined = current.join(first, keys, "left").withColumn(
-        "_equal",
-        F.col("_t1").isNotNull()
-        & nulls_safe_equal([F.col(c) for c in tracked], [F.col(f"_first_{c}") for c in tracked]),
-    )
-    in_batch = F.col("_t1").isNotNull()
-    updated_current = joined.withColumns(
+    runs = staged.filter(~is_new | F.col("_prev_ck").isNull() | (F.col("_prev_ck") != F.col("_ck")))
+    runs = runs.withColumn("_next", F.lead("_time").over(in_order))
+    if target is not None:
+        change = F.struct(F.col("_time").alias("at"), F.col("_next").alias("until"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(tracked)])
+        runs = runs.withColumn("_change", F.max_by(F.when(F.col("_first"), change), F.col("_first")).over(whole))
+        met = ~is_new & F.col("_change.at").isNotNull() & reduce(and_, [F.col(c).isNotNull() for c in keys])
+        equal = nulls_safe_equal([F.col(c) for c in tracked], [F.col(f"_change.v{i}") for i in range(len(tracked))])
+        runs = runs.withColumns({"_met": met, "_equal": met & equal})
+        runs = runs.withColumn("_known", F.max("_equal").over(whole)).filter(~(F.col("_first") & F.col("_known")))
+        ended = F.when(F.col("_equal"), F.coalesce("_change.until", "_valid_to")).when(F.col("_met"), F.col("_change.at")).otherwise(F.col("_valid_to"))
+        stays = ~F.col("_met") | (F.col("_equal") & F.col("_change.until").isNull())
+    else:
+        ended, stays = F.col("_valid_to"), F.lit(True)
+    merged = runs.withColumns(
         {
-            "_valid_to": F.when(~in_batch, F.col("_valid_to"))
-            .when(F.col("_equal"), F.coalesce(F.col("_t1_end"), F.col("_valid_to")))
-            .otherwise(F.col("_t1")),
-            "_is_current": F.when(~in_batch, F.lit(True))
-            .when(F.col("_equal"), F.col("_t1_end").isNull())
-            .otherwise(F.lit(False)),
+            "_valid_from": F.when(is_new, F.col("_time")).otherwise(F.col("_valid_from")),
+            "_valid_to": F.when(is_new, F.col("_next")).otherwise(ended),
+            "_is_current": F.when(is_new, F.col("_next").isNull()).otherwise(stays),
+            "_checksum": F.when(is_new, F.col("_ck")).otherwise(F.col("_checksum")),
         }
     ).select(*out_cols)
-
-    matched = joined.filter(F.col("_equal")).select(*keys).distinct().withColumn("_matched", F.lit(True))
-    new_versions = (
-        runs.join(matched, keys, "left")
-        .filter(~((F.col("_seq") == 1) & F.col("_matched").isNotNull()))
-        .transform(as_versions)
-    )
-    return history.unionByName(updated_current).unionByName(new_versions)
+    return merged if history is None else history.unionByName(merged)
 
 
 def merge_stats(

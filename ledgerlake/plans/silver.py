@@ -54,7 +54,8 @@ class Feed:
         With ``slice_col``, which stays a column, one per key and slice.
         """
         within = [slice_col] if slice_col else []
-        latest = dedup_latest(require_keys(bronze, self.key), [*self.key, *within], self.order, self.ties)
+        # dealt by key alone, the rows needn't move again when they are merged
+        latest = dedup_latest(require_keys(bronze, self.key).repartition(*self.key), [*self.key, *within], self.order, self.ties)
         typed = latest.withColumns({c: f(F.col(c)) for c, f in self.retype.items()})
         return typed.select(*self.columns, *within)
 
@@ -121,6 +122,18 @@ def save_mark(store: TableStore, name: str, mark: dt.datetime) -> None:
     store.replace(name, df, files=1)
 
 
+def in_slices(bronze: DataFrame, mark: dt.datetime, cuts: list[dt.datetime], ts_col: str) -> DataFrame:
+    """The rows after ``mark`` up to the last of the ``cuts``, each with the end of its slice as ``_slice``.
+
+    Rows find their slice among the few that touch their day, so that they stay where they are.
+    """
+    slices = bronze.sparkSession.createDataFrame([*zip([mark, *cuts], cuts)], "_after timestamp_ntz, _slice timestamp_ntz")
+    days = slices.select("*", F.explode(F.sequence(F.to_date("_after"), F.to_date("_slice"))).alias("_day"))
+    rows = bronze.filter((F.col(ts_col) > F.lit(mark).cast("timestamp_ntz")) & (F.col(ts_col) <= F.lit(cuts[-1]).cast("timestamp_ntz")))
+    inside = (F.to_date(ts_col) == F.col("_day")) & (F.col(ts_col) > F.col("_after")) & (F.col(ts_col) <= F.col("_slice"))
+    return rows.join(F.broadcast(days), inside).drop("_after", "_day")
+
+
 def silver_flow(
     store: TableStore,
     bronze: DataFrame,
@@ -164,10 +177,7 @@ def silver_flow(
             cuts.append(cut)
         if not cuts:
             return slices
-        ends = F.array(*[F.lit(cut).cast("timestamp_ntz") for cut in cuts])
-        placed = times.select(ts_col, F.array_min(F.filter(ends, lambda end: end >= F.col(ts_col))).alias("_slice"))
-        rows = bronze.filter((F.col(ts_col) > F.lit(mark).cast("timestamp_ntz")) & (F.col(ts_col) <= ends[len(cuts) - 1]))
-        batch = feed.batch(rows.join(placed, ts_col), "_slice")
+        batch = feed.batch(in_slices(bronze, mark, cuts, ts_col), "_slice")
         stats = merge_stats(current, batch, feed.key, feed.tracked).first().asDict() if with_stats else {}
         when = F.lit(change_time).cast("timestamp_ntz") if change_time is not None else F.col("_slice")
         table.commit(apply_changes(current, batch.withColumn("_change_time", when), feed.key, feed.tracked, "_slice", "_change_time", columns or feed.columns))

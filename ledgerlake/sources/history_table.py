@@ -88,7 +88,7 @@ class HistoryTable:
             current = self.version()
             version = 0 if current is None else current + 1
         if not self.has_version(version):
-            self.store.replace(self.name, merged, partition_by=["_is_current"], version=version, publish=False)
+            self.store.replace(self.name, merged, partition_by=["_is_current"], version=version, publish=False, compression="zstd")
         return version
 
     def compact(self) -> int | None:

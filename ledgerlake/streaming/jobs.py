@@ -106,7 +106,7 @@ def scd2_stream(
         version = batch_id + 1
         if table.has_version(version):
             return
-        reps = dedup_per_batch(require_keys(batch, feed.key), feed.key, ts_col, feed.ties)
+        reps = dedup_per_batch(require_keys(batch, feed.key).repartition(*feed.key), feed.key, ts_col, feed.ties)
         typed = reps.withColumns({c: f(F.col(c)) for c, f in feed.retype.items()})
         changes = typed.withColumn("_change_time", F.col(ts_col))
         current = table.current() if table.exists() else None

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.history import apply_changes
 from ledgerlake.plans import backfill, nightly
 from ledgerlake.plans.silver import Feed, silver_flow
 from ledgerlake.sources import TableStore, keyed_history, read_source
@@ -134,3 +135,17 @@ def test_a_long_backlog_is_drained_in_few_writes(spark, tmp_path):
     assert len(first) == 12
     found = [sorted(map(str, HistoryTable(s, "silver").read().collect())) for s in (TableStore(spark, f"{tmp_path}/first"), alone)]
     assert found[0] == found[1]
+
+
+def test_a_merge_moves_the_history_and_the_batch_once(spark, tmp_path):
+    table = KeyedHistory(spark, str(tmp_path / "t"), ["k"], buckets=4)
+    table.merge(batch(spark, {i: "a" for i in range(3000)}, 0), ["v"], "t")
+    small = batch(spark, {i: "b" if i % 2 else "a" for i in range(2990, 3010)}, 1).repartition("k").withColumns({"_turn": F.lit(0), "_at": F.col("t")})
+    merged = apply_changes(table.current(), small, ["k"], ["v"], "_turn", "_at", ["k", "v", "t"])
+    plan = merged.select("k", "_is_current")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    found = {(r["k"], r["v"], r["_is_current"]) for r in merged.collect()}
+    assert merged.count() == len(found) == 3000 + 10 + 5
+    assert {(k, v, c) for k, v, c in found if k >= 2990} == (
+        {(k, "a", k % 2 == 0) for k in range(2990, 3000)} | {(k, "b", True) for k in range(2991, 3010, 2)} | {(k, "a", True) for k in range(3000, 3010, 2)}
+    )
