@@ -27,6 +27,8 @@ from ledgerlake.sources.tables import create_marker, list_children, path_exists,
 
 CURRENT = "current"
 PLACE = ["_state", "_bucket"]
+#: Half of a history's bytes are hashes written as hex digits, which the default codec leaves as long as they are.
+COMPRESSION = "zstd"
 
 
 @dataclass
@@ -74,7 +76,7 @@ class KeyedHistory:
         merged = apply_changes(self.current_beside(batch), dated, self.keys, tracked, "_batch", "_change_time", columns)
         name = f"merge-{uuid.uuid4().hex[:12]}"
         placed = merged.select("*", F.when(F.col("_is_current"), F.lit(CURRENT)).otherwise(F.lit(name)).alias("_state"), self._bucket())
-        placed.repartition(*PLACE).write.partitionBy(*PLACE).parquet(f"{self.path}/staged/{name}")
+        placed.repartition(*PLACE).write.partitionBy(*PLACE).option("compression", COMPRESSION).parquet(f"{self.path}/staged/{name}")
         self._move_in(name)
         remove_own(self.spark, f"{self.path}/staged/{name}")
 
@@ -86,7 +88,8 @@ class KeyedHistory:
                 self._move_in(name)
 
     def _move_in(self, name: str) -> None:
+        # each partition has one file already, so the rows needn't be dealt again
         rows = self._read(f"{self.path}/staged/{name}")
-        writer = rows.repartition(*PLACE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression=COMPRESSION)
         writer.partitionBy(*PLACE).parquet(f"{self.path}/table")
         create_marker(self.spark, f"{self.path}/staged/{name}/_MOVED")
