@@ -75,8 +75,11 @@ def parse_lines(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA, value_col
     if there are none, so their types can change without touching a row.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(F.col(value_col), with_corrupt, STRICT_JSON)
-    values = F.from_json(F.col(value_col), "map<string,variant>", STRICT_JSON)
+    read = lines.withColumns({
+        "_parsed": F.from_json(F.col(value_col), with_corrupt, STRICT_JSON),
+        "_values": F.from_json(F.col(value_col), "map<string,variant>", STRICT_JSON),
+    })
+    parsed = F.col("_parsed")
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     # the JSON reader would turn any value into text
     not_text = F.exists(F.array(*[F.schema_of_variant(F.try_element_at("_values", F.lit(name))) for name in texts]), lambda k: ~k.isin("STRING", "VOID"))
@@ -85,7 +88,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA, value_col
     fields = {f.name: F.when(~F.col("_bad"), parsed[f.name]) for f in schema.fields}
     fields[OTHER_FIELDS] = F.when(~F.col("_bad") & (F.size(others) > 0), F.to_json(others))
     fields[CORRUPT] = F.when(F.col("_bad"), F.col(value_col))
-    return lines.withColumn("_values", values).withColumn("_bad", bad).withColumns(fields).drop("_bad", "_values")
+    # Spark moves filters below computed columns, where they would parse each line again for every mention of a field, but not below a generator
+    row = F.inline(F.array(F.struct(*[value.alias(name) for name, value in fields.items()])))
+    return read.withColumn("_bad", bad).select(*[c for c in lines.columns if c not in fields], row)
 
 
 def repaired_line(line: Column) -> Column:

@@ -149,3 +149,11 @@ def test_replay_repairs_form_only_and_adds_no_line_twice(spark, tmp_path):
         good, bad = bronze.read_bronze(spark, out)
         assert sorted(r["id"] for r in good.collect()) == ["a", "a", "b"] and bad.count() == 6
         assert not any(r["repaired"] for r in bronze.replay_quarantine(spark, out).collect())
+
+
+def test_a_filter_on_fields_does_not_parse_lines_again(spark):
+    lines = spark.createDataFrame([("a.json", T0, 1, '{"id": "1", "event_time": "t", "amount": 1.0}'), ("a.json", T0, 2, '{"id": 2}')], LINES)
+    valid = bronze.bronze_frame(lines).where("not _quarantined")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2  # the declared fields, and all keys
+    assert [r["id"] for r in valid.collect()] == ["1"]
