@@ -5,8 +5,8 @@ the text times a damped inverse document frequency.  Two documents are near
 duplicates if their weighted Jaccard similarity, the sum of the smaller
 weights over the sum of the larger, is at least 0.8.
 
-1. Frequent shingles are found in one pass with a bounded error (lossy
-   counting); all others share the highest weight.
+1. Every shingle's documents are counted.  Parts of the documents send their
+   shingles to where each is counted, and get back the counts above one.
 2. Improved consistent weighted sampling draws 64 samples from each document.
    Two documents agree in a sample with the probability of their similarity.
    Bands of four samples put likely pairs into common buckets: a pair at 0.8
@@ -41,12 +41,16 @@ from ledgerlake.llm.shingles import mix, shingle_hashes, word_hashes
 
 BANDS, BAND_SAMPLES = 16, 4
 THRESHOLD = 0.8
-#: Shingles found in this share of all documents or more weigh less.
-FREQUENT = 0.01
 #: What a shingle in every document loses of its weight.  More would tear large groups of near copies apart: the text they share is frequent because of them.
 DAMPING = 0.25
 #: About how many documents of a bucket one block holds.
 BLOCK = 400
+#: How many row numbers form a part, whose shingles are counted together first.
+PART = 2048
+#: The bits of a shingle's hash that tell it apart when documents are counted.  Sorted ones of a part then lie less than 32 bits apart.
+COUNTED_BITS = 46
+#: About how many characters of text one range of shingles stands for.
+RANGE = 1 << 22
 
 
 class WeightedSampler:
@@ -91,20 +95,13 @@ class WeightedSampler:
         return found
 
 
-class Weights:
-    """The weights of shingles: count in the text times inverse document frequency."""
+def weighted(words: np.ndarray, documents: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a text and their weights: count in the text times inverse document frequency.
 
-    def __init__(self, frequent: dict[int, float]):
-        self.keys = np.array(sorted(frequent), "u8")
-        self.idf = np.array([frequent[int(k)] for k in self.keys])
-
-    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shingles, counts = np.unique(shingle_hashes(words), return_counts=True)
-        weights = counts.astype("f8")
-        if len(self.keys):
-            at = np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)
-            weights *= np.where(self.keys[at] == shingles, self.idf[at], 1.0)
-        return shingles, weights
+    ``documents`` tells how many of all ``total`` documents hold each shingle.
+    """
+    shingles, counts = np.unique(shingle_hashes(words), return_counts=True)
+    return shingles, counts * (1 - DAMPING * np.log(documents) / math.log(max(2, total)))
 
 
 def near_links(groups: list[int], sets: list[tuple[np.ndarray, np.ndarray]], threshold: float = THRESHOLD) -> list[tuple[int, int]]:
@@ -138,52 +135,110 @@ def near_links(groups: list[int], sets: list[tuple[np.ndarray, np.ndarray]], thr
     return links
 
 
-def frequent_shingles(texts: DataFrame, share: float = FREQUENT) -> dict[int, float]:
-    """The damped inverse document frequency of shingles in at least ``share`` of the documents.
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as their differences, in four bytes each if all of them fit."""
+    steps = np.diff(keys, prepend=keys[:1])
+    return keys[:1].tobytes() + steps.astype("u4" if steps.max(initial=0) < 1 << 32 else "u8").tobytes()
 
-    Each batch of documents reports the shingles that are frequent in it; the
-    sums miss less than ``share`` of the documents.  At most the mean number
-    of shingles per document divided by ``share`` can be frequent.
-    """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.unique(shingle_hashes(word_hashes(t)), return_counts=True)[0] for t in batch.column("text").to_pylist()]
-            shingles, counts = np.unique(np.concatenate([*sets, np.empty(0, "u8")]), return_counts=True)
-            often = counts >= max(2, share * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view("i8")), pa.array(counts[often])], names=["shingle", "n"])
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` keys that were packed."""
+    if not size:
+        return np.empty(0, "u8")
+    steps = np.frombuffer(data, f"u{(len(data) - 8) // size}", offset=8)
+    return np.frombuffer(data, "u8", 1) + np.cumsum(steps, dtype="u8")
 
-    n = texts.count()
-    found = texts.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, share * n))
-    return {r.shingle % (1 << 64): 1 - DAMPING * math.log(max(1.0, r.n / (share * n))) / math.log(1 / share) for r in found.collect()}
 
+def counted_keys(shingles: np.ndarray) -> np.ndarray:
+    return shingles >> np.uint64(64 - COUNTED_BITS)
 
-def band_keys(texts: DataFrame, weights: Weights) -> DataFrame:
-    """``row, doc_id, words, bands``: a digest of the word sequence, and the key of each band."""
+
+def repeated_shingles(texts: DataFrame, ranges: int) -> DataFrame:
+    """``part, keys, documents``: the shingles of each part of the rows that several documents hold, and how many do.
+
+    The hashes are cut into ``ranges``, each of which is counted in one place.
+    """
+    borders = np.array([(i << COUNTED_BITS) // ranges for i in range(1, ranges)], "u8")
+
+    def sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column("row").to_numpy() // PART
+            for part in np.unique(parts):
+                texts = batch.column("text").filter(pa.array(parts == part))
+                sets = [np.unique(counted_keys(shingle_hashes(word_hashes(t.as_py())))) for t in texts]
+                keys, documents = np.unique(np.concatenate(sets), return_counts=True)
+                cuts = [0, *np.searchsorted(keys, borders), len(keys)]
+                rows = [(i, packed(keys[a:b]), documents[a:b].astype("u4").tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([pa.array([part] * len(rows), pa.int64()), *columns], names=["part", "range", "keys", "documents"])
+
+    def counted(table: pa.Table) -> pa.Table:
+        documents = [np.frombuffer(d, "u4") for d in table.column("documents").to_pylist()]
+        sets = [unpacked(k, len(d)) for k, d in zip(table.column("keys").to_pylist(), documents)]
+        _, places = np.unique(np.concatenate(sets), return_inverse=True)
+        sums = np.bincount(places, np.concatenate(documents)).astype("u4")[places]
+        found = []
+        for keys, n in zip(sets, np.split(sums, np.cumsum([len(k) for k in sets])[:-1])):
+            found.append((packed(keys[n > 1]), n[n > 1].tobytes()))
+        return pa.table({"part": table.column("part"), "keys": pa.array([k for k, _ in found], pa.binary()), "documents": pa.array([n for _, n in found], pa.binary())})
+
+    schema = "part long, keys binary, documents binary"
+    return texts.select("row", "text").mapInArrow(sent, "part long, range long, keys binary, documents binary").groupBy("range").applyInArrow(counted, schema)
+
+
+def band_keys(texts: DataFrame) -> DataFrame:
+    """``row, doc_id, words, documents, total, bands``: a digest of the word sequence, how many of the ``total`` documents hold each shingle, and the key of each band."""
+    size = texts.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters")).first()
+    total = size.n
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = WeightedSampler()
+        last, answers, keys, counts = None, [], None, None
         for batch in batches:
-            digests, bands = [], []
-            for text in batch.column("text").to_pylist():
+            found = []
+            for part, row, doc_id, text, known, documents in zip(*[c.to_pylist() for c in batch.columns]):
+                if part != last:
+                    last, answers, keys = part, [], None
+                if row is None:  # the answers of a part come before its documents
+                    n = np.frombuffer(documents, "u4")
+                    answers.append((unpacked(known, len(n)), n))
+                    continue
+                if keys is None:
+                    keys = np.concatenate([np.empty(0, "u8"), *[k for k, _ in answers]])
+                    order = np.argsort(keys)
+                    keys, counts = keys[order], np.concatenate([np.empty(0, "u4"), *[n for _, n in answers]])[order]
                 words = word_hashes(text)
-                digests.append(xxh3_128_digest(words.tobytes()) if len(words) else None)
-                if len(words):
-                    samples = sampler.samples(*weights.of(words)).reshape(BANDS, BAND_SAMPLES)
-                    key = samples[:, 0]
-                    for i in range(1, BAND_SAMPLES):
-                        key = mix(key) + samples[:, i]
-                    bands.append(mix(key).view("i8"))
-                else:
-                    bands.append(None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["row", "doc_id", "words", "bands"]
-            )
-
-    return texts.mapInArrow(run, "row long, doc_id long, words binary, bands array<long>")
-
-
-def compared(blocks: DataFrame, texts: DataFrame, weights: Weights, threshold: float = THRESHOLD) -> DataFrame:
+                if not len(words):
+                    found.append((row, doc_id, None, None, None))
+                    continue
+                own = counted_keys(np.unique(shingle_hashes(words)))
+                held = np.ones(len(own), "u4")
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                    held = np.where(keys[at] == own, counts[at], held)
+                samples = sampler.samples(*weighted(words, held, total)).reshape(BANDS, BAND_SAMPLES)
+                key = samples[:, 0]
+                for i in range(1, BAND_SAMPLES):
+                    key = mix(key) + samples[:, i]
+                found.append((row, doc_id, xxh3_128_digest(words.tobytes()), held.tobytes(), mix(key).view("i8")))
+            types = {"row": pa.int64(), "doc_id": pa.int64(), "words": pa.binary(), "documents": pa.binary(), "bands": pa.list_(pa.int64())}
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(types.values())], names=list(types))
+
+    answers = repeated_shingles(texts, 1 + size.characters // RANGE)
+    parts = texts.select(F.expr(f"row div {PART}").alias("part"), "row", "doc_id", "text").unionByName(answers, allowMissingColumns=True)
+    placed = parts.repartition("part").sortWithinPartitions("part", F.col("row").asc_nulls_first())
+    return placed.mapInArrow(run, "row long, doc_id long, words binary, documents binary, bands array<long>").withColumn("total", F.lit(total))
+
+
+def _likely(texts: DataFrame, signed: DataFrame, banded: DataFrame) -> DataFrame:
+    """``row, text, documents, total`` of the documents that share a band with another one."""
+    members = banded.select("row", F.posexplode("bands").alias("band", "key")).select("row", F.xxhash64("band", "key").alias("key"))
+    shared = members.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first != last")
+    rows = saved(members.join(shared, "key", "left_semi").select("row").distinct())
+    return texts.select("row", "text").join(signed.select("row", "documents", "total").join(rows, "row", "left_semi"), "row")
+
+
+def compared(blocks: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Links ``(a, b)`` between the groups of near duplicates that share a block, from ``block, row, group``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,17 +248,17 @@ def compared(blocks: DataFrame, texts: DataFrame, weights: Weights, threshold: f
 
         last, groups, sets = None, [], []
         for batch in batches:
-            for block, group, text in zip(*[batch.column(c).to_pylist() for c in ("block", "group", "text")]):
+            for block, group, text, documents, total in zip(*[c.to_pylist() for c in batch.columns]):
                 if block != last:
                     if len(sets) > 1:
                         yield links(groups, sets)
                     last, groups, sets = block, [], []
                 groups.append(group)
-                sets.append(weights.of(word_hashes(text)))
+                sets.append(weighted(word_hashes(text), np.frombuffer(documents, "u4"), total))
         if len(sets) > 1:
             yield links(groups, sets)
 
-    placed = blocks.join(texts.select("row", "text"), "row").select("block", "group", "text")
+    placed = blocks.join(texts, "row").select("block", "group", "text", "documents", "total")
     return placed.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long")
 
 
@@ -259,18 +314,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def near_classes(texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The same for numbered texts that are saved."""
-    weights = Weights(frequent_shingles(texts))
-    signed = saved(band_keys(texts, weights))
+    signed = saved(band_keys(texts))
     distinct = saved(signed.where("words is not null").groupBy("words").agg(F.min("row").alias("row")))
     banded = saved(signed.join(distinct.select("row"), "row").select("row", "bands"))
+    likely = saved(_likely(texts, signed, banded))
 
     labels: list[DataFrame] = []  # each look adds labels for the groups that were there before it
     for start in range(0, BANDS, BANDS // 2):
         blocks = _blocks(_members(banded, labels, start, BANDS // 2))
-        labels.append(linked_groups(compared(blocks, texts, weights, threshold)))
+        labels.append(linked_groups(compared(blocks, likely, threshold)))
     rest = saved(_block_pairs(_members(banded, labels, 0, BANDS)))
     if not rest.isEmpty():
-        labels.append(linked_groups(compared(rest, texts, weights, threshold)))
+        labels.append(linked_groups(compared(rest, likely, threshold)))
     return _classes(signed, distinct, labels)
 
 

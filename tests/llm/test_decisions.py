@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerlake.llm import exact_dedup, licenses, near_dedup, packing, passage_dedup, personal_data, quality, toxicity, word_bpe
 from ledgerlake.llm.common import numbered
 from ledgerlake.llm.components import components
+from ledgerlake.llm.shingles import word_hashes
 
 SCHEMA = "doc_id long, text string, kept string, row string"
 
@@ -53,6 +57,26 @@ def test_copies_that_only_resemble_their_original(spark):
     assert {(r.class_id, r.class_size) for r in found} == {(0, 401)}
 
 
+def test_every_shingle_has_its_own_document_frequency(spark):
+    """Shingles of two or three among 500 documents count as such, across parts and in texts that repeat them."""
+    pair, three = prose(6, 20), prose(7, 5)
+    texts = [prose(100 + i, 30) for i in range(500)]
+    for i in (3, 490):
+        texts[i] = [*texts[i], *pair]
+    for i in (4, 200, 499):
+        texts[i] = [*three, *texts[i], *three]
+    rows = [(i * near_dedup.PART // 100, i, " ".join(t)) for i, t in enumerate(texts)]
+    signed = near_dedup.band_keys(spark.createDataFrame(rows, "row long, doc_id long, text string").repartition(7)).collect()
+
+    sets = [set(zip(*[t[i:] for i in range(5)])) for t in texts]
+    held = Counter(s for found in sets for s in found)
+    assert len(signed) == 500
+    for r in signed:
+        assert sorted(np.frombuffer(r.documents, "u4")) == sorted(held[s] for s in sets[r.doc_id])
+    shingles, weights = near_dedup.weighted(word_hashes(" ".join(three)), np.array([3]), 500)
+    assert len(shingles) == 1 and weights[0] == pytest.approx(1 - near_dedup.DAMPING * math.log(3) / math.log(500))
+
+
 def test_all_groups_of_a_large_bucket_meet(spark):
     rows = [(i, max(i, 700), 0, 1) for i in range(1500)]  # a group of 701 documents, and 799 single ones
     met = near_dedup._block_pairs(spark.createDataFrame(rows, "row long, group long, band int, key long"))
