@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.llm.common import passing_tables
 from ledgerlake.llm.exact_dedup import drop_exact_duplicates
 from ledgerlake.llm.jobs import BYTE_VOCABULARY, tokenizer_file
 from ledgerlake.llm.near_dedup import drop_near_duplicates
@@ -53,11 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over the whole documents table; each result is written as Parquet and read again."""
+    """All stages over the whole documents table; each result is written as Parquet and read again, and the stage's own tables are removed."""
     root = new_run_root(spark, "corpus")
     docs = read_source(spark, source_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
         path = f"{root}/{number}-{name}"
-        stage(spark, docs, source_dir).write.parquet(path)
+        with passing_tables(spark):
+            stage(spark, docs, source_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

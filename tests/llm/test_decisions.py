@@ -10,10 +10,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerlake.llm import exact_dedup, licenses, near_dedup, packing, passage_dedup, personal_data, quality, toxicity, word_bpe
 from ledgerlake.llm.common import numbered
 from ledgerlake.llm.components import components
 from ledgerlake.llm.shingles import word_hashes
+from ledgerlake.sources import shared_root
 
 SCHEMA = "doc_id long, text string, kept string, row string"
 
@@ -194,3 +196,12 @@ def test_empty_tables(spark):
         packing.packed_documents(docs, f"{folder}/byte_bpe_50k.json"),
     ]
     assert all(r.count() == 0 for r in results)
+
+
+def test_pipeline_leaves_only_the_results_of_its_stages(spark, small_dir):
+    folder = f"{shared_root(spark)}/ledgerlake".removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    packed = corpus_pipeline.run(spark, small_dir)
+    (left,) = set(os.listdir(folder)) - before
+    assert sorted(os.listdir(f"{folder}/{left}")) == [f"{i}-{name}" for i, (name, _) in enumerate(corpus_pipeline.STAGES, 1)]
+    assert packed.count() > 0
